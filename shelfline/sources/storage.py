@@ -76,6 +76,15 @@ def latest_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int
     return {r.table_name: (r.path, r.row_count) for r in rows}
 
 
+def latest_entry(spark: SparkSession, root: str, table_name: str):
+    """The newest commit-log row of one table, or None."""
+    log = read_log(spark, root)
+    if log is None:
+        return None
+    rows = log.where(F.col("table_name") == table_name).orderBy(F.desc("commit_seq"), F.desc("run_id")).limit(1).collect()
+    return rows[0] if rows else None
+
+
 def read_committed(spark: SparkSession, root: str, table_name: str) -> DataFrame:
     """Read the newest committed version of a table."""
     versions = latest_versions(spark, root)
@@ -123,7 +132,7 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    count = df.sparkSession.read.parquet(path).count()
+    count = spark.read.schema(df.schema).parquet(path).count()
     return path, count
 
 
