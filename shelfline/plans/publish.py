@@ -20,19 +20,22 @@ class Layout:
     partition_by  date column to partition by (facts)
     sort_within   clustering columns sorted within each date
     cluster_by    range-clustering columns for an unpartitioned table
-    order_by      a total presentation order (small marts only)
+    order_by      a total presentation order as (column, descending) pairs (small marts only)
     """
 
     partition_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    order_by: tuple[Column, ...] = ()
+    order_by: tuple[tuple[str, bool], ...] = ()
+
+    def order_columns(self) -> list[Column]:
+        return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in self.order_by]
 
 
 FACT_SALES = Layout(partition_by=("transaction_date",), sort_within=("store_id", "customer_id"))
 FACT_WEB = Layout(partition_by=("event_date",), sort_within=("session_id", "event_type"))
 FACT_INVENTORY = Layout(cluster_by=("store_id", "stock_status"))
-DAILY_SALES = Layout(order_by=(F.col("transaction_date").desc(), F.col("store_id").asc()))
+DAILY_SALES = Layout(order_by=(("transaction_date", True), ("store_id", False)))
 PLAIN = Layout()
 
 
@@ -45,7 +48,7 @@ def write_table(
     """
     stamped = df.withColumn(STAMP, F.lit(cfg.run_ts))
     if layout.order_by:
-        stamped = stamped.orderBy(*layout.order_by)
+        stamped = stamped.orderBy(*layout.order_columns())
     return storage.write_version(
         stamped,
         root,
@@ -61,7 +64,7 @@ def read_version(spark: SparkSession, path: str, columns: list[str], layout: Lay
     """Read a written version back with the given column order (stamp dropped)."""
     df = spark.read.parquet(path).select(*columns)
     if layout.order_by:
-        df = df.orderBy(*layout.order_by)
+        df = df.orderBy(*layout.order_columns())
     return df
 
 
