@@ -35,7 +35,7 @@ def _write_warehouse(w: Layers, root: str, run_id: str) -> tuple[list[tuple[str,
         df = getattr(w, name)
         path, count = P.write_table(df, root, name, run_id, w.cfg, layout)
         entries.append((name, path, count))
-        written[name] = P.read_version(w.spark, path, df.columns)
+        written[name] = P.read_version(w.spark, path, df.schema)
     return entries, written
 
 

@@ -60,9 +60,9 @@ def write_table(
     )
 
 
-def read_version(spark: SparkSession, path: str, columns: list[str], layout: Layout = PLAIN) -> DataFrame:
-    """Read a written version back with the given column order (stamp dropped)."""
-    df = spark.read.parquet(path).select(*columns)
+def read_version(spark: SparkSession, path: str, schema, layout: Layout = PLAIN) -> DataFrame:
+    """Read a written version back with its known schema and column order (stamp dropped)."""
+    df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if layout.order_by:
         df = df.orderBy(*layout.order_columns())
     return df
@@ -75,7 +75,7 @@ def publish(
     run_id = storage.new_run_id()
     path, count = write_table(df, root, name, run_id, cfg, layout)
     storage.commit(spark, root, [(name, path, count)], run_id)
-    return read_version(spark, path, df.columns, layout)
+    return read_version(spark, path, df.schema, layout)
 
 
 def manifest(spark: SparkSession, entries: list[tuple[str, str, int]], name_col: str = "table_name") -> DataFrame:

@@ -14,7 +14,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -104,36 +104,34 @@ def write_version(
 ) -> tuple[str, int]:
     """Write one complete version of a table and return (path, row_count).
 
-    partition_by  date columns: rows are range-partitioned on (date, clustering
-                  columns), so each task holds a contiguous, sorted key range: a
-                  day larger than one task is spread over several tasks and files,
-                  and a task rarely spans more than two days.
+    partition_by  date columns: a rebalance on the date lets the adaptive planner
+                  give each day its own write task, split an oversized day over
+                  several tasks (and files) and merge small days, without a
+                  sampling pass; rows are then sorted by date and clustering columns.
     cluster_by    without partitioning: range-partition on these columns so that
                   files hold disjoint, sorted key ranges (min/max statistics then
-                  let readers skip files).
-    The row count is read back from the written files' footers.
-    The number of write tasks is the session's shuffle partition count, the knob
-    a deployment sizes to its data; it is fixed so that the adaptive planner does
-    not merge a small input into one task writing every date folder in turn.
+                  let readers skip files).  The number of ranges is the session's
+                  shuffle partition count, the knob a deployment sizes to its data.
     Task outputs are committed in place (committer algorithm 2): visibility is
-    governed by the commit log, not by the write job's final rename.
+    governed by the commit log, not by the write job's final rename.  The row
+    count is observed while writing (no second pass over the data).
     """
     path = version_path(root, table_name, run_id)
     spark = df.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer_df = df
     if partition_by:
-        keys = partition_by + (sort_within or [])
-        writer_df = writer_df.repartitionByRange(tasks, *[F.col(c) for c in keys]).sortWithinPartitions(*keys)
+        writer_df = writer_df.hint("rebalance", *partition_by).sortWithinPartitions(*(partition_by + (sort_within or [])))
     elif cluster_by:
         writer_df = writer_df.repartitionByRange(tasks, *[F.col(c) for c in cluster_by])
         writer_df = writer_df.sortWithinPartitions(*cluster_by)
+    observation = Observation(f"rows_{table_name}_{run_id}")
+    writer_df = writer_df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = writer_df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    count = spark.read.schema(df.schema).parquet(path).count()
-    return path, count
+    return path, int(observation.get["rows"])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
