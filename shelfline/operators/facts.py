@@ -76,20 +76,21 @@ def fact_web_events(
     Events are numbered within session_id by time, ties broken by type, page,
     product and customer (NULLs first), so numbering is repeatable.  All NULL
     session ids form one session; very large sessions are numbered through the
-    range-partitioned path of ``number_within_groups``.
+    range-partitioned path of ``number_within_groups``.  Numbering runs on the
+    staged events, before the key lookups, since it reads its input more than once.
     """
-    joined = stg_web_events.join(_customer_keys(dim_customers), "customer_id", "left").join(
-        _product_keys(dim_products), "product_id", "left"
-    )
     numbered = number_within_groups(
-        joined,
+        stg_web_events,
         ["session_id"],
         [F.col(c).asc_nulls_first() for c in SESSION_ORDER],
         "event_sequence",
         cfg.hot_group_rows,
     )
+    joined = numbered.join(_customer_keys(dim_customers), "customer_id", "left").join(
+        _product_keys(dim_products), "product_id", "left"
+    )
     et = F.col("event_type")
-    return numbered.select(
+    return joined.select(
         R.surrogate_key("session_id", R.timestamp_text("event_timestamp"), "event_type").alias("event_key"),
         "customer_key",
         "product_key",

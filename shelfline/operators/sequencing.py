@@ -7,6 +7,10 @@ group, for instance) becomes one huge task.  Here groups larger than a threshold
 each task numbers its slice, the slice sizes are summed into offsets (one row
 per hot group and task, so tiny), and offsets are added back.  Other groups keep
 the ordinary window.  Both paths give the same numbers.
+
+The slice of each hot row is recorded as data and the slices are checkpointed to
+the shared folder, so the numbering and the offsets read the very same slices
+(a second range partitioning could sample different boundaries).
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.session import shared_dir
+
 
 def _null_safe_match(keys: list[str], prefix: str) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
@@ -31,29 +37,37 @@ def number_within_groups(
     """Add ``name``: the 1-based position of each row within its group of ``keys``
     in ``order`` (NULL keys form one group).
 
-    hot_rows  groups with more rows than this take the range-partitioned path.  The
-              list of hot groups has at most rows / hot_rows entries, which bounds
-              the broadcast that marks them.
+    hot_rows  groups with more rows than this take the range-partitioned path.  At
+              most rows / hot_rows groups can be hot, which bounds the list of hot
+              keys that is collected and broadcast.
     """
+    spark = df.sparkSession
+    window = Window.partitionBy(*keys).orderBy(*order)
+    hot_keys = df.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys).collect()
+    if not hot_keys:
+        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
+
     hot_prefix, off_prefix = "__hot_", "__off_"
-    hot = (
-        df.groupBy(*keys)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(*[F.col(k).alias(hot_prefix + k) for k in keys], F.lit(True).alias("__is_hot"))
+    hot = spark.createDataFrame(hot_keys, df.select(*keys).schema).select(
+        *[F.col(k).alias(hot_prefix + k) for k in keys], F.lit(True).alias("__is_hot")
     )
     marked = df.join(F.broadcast(hot), _null_safe_match(keys, hot_prefix), "left").drop(
         *[hot_prefix + k for k in keys]
     )
-
-    normal = marked.where(F.col("__is_hot").isNull()).withColumn(
-        name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    normal = (
+        marked.where(F.col("__is_hot").isNull())
+        .drop("__is_hot")
+        .withColumn(name, F.row_number().over(window).cast("bigint"))
     )
 
+    shared_dir(spark)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = (
         marked.where(F.col("__is_hot"))
-        .repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order)
+        .drop("__is_hot")
+        .repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
         .withColumn("__slice", F.spark_partition_id())
+        .checkpoint()
     )
     local = spread.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*keys, "__slice").orderBy(*order))
@@ -74,4 +88,4 @@ def number_within_groups(
         .withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint"))
         .drop(*[off_prefix + k for k in keys], "__off_slice", "__offset", "__local", "__slice")
     )
-    return normal.unionByName(numbered_hot).drop("__is_hot")
+    return normal.unionByName(numbered_hot)

@@ -20,3 +20,13 @@ def test_hot_groups_number_like_a_window(spark):
     )
     sizes = {r.g: (r.c, r.lo, r.hi) for r in got.groupBy("g").agg(F.count("*").alias("c"), F.min("n").alias("lo"), F.max("n").alias("hi")).collect()}
     assert all(lo == 1 and hi == c for c, lo, hi in sizes.values())
+
+
+def test_web_fact_with_hot_sessions_matches_reference(spark, sf001):
+    from shelfline.config import RunConfig
+    from shelfline.plans import reference_sql
+    from shelfline.plans.layers import Layers
+    from tests.compare import assert_same_rows
+
+    w = Layers(spark, sf001, RunConfig(hot_group_rows=50))
+    assert_same_rows(w.fct_web_events, sf001, reference_sql.FCT_WEB_EVENTS_SQL)
