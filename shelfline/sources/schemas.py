@@ -1,6 +1,6 @@
 """Declared schemas of the raw input tables.
 
-The raw tables arrive without a schema contract, so every read states the
+The raw tables arrive without declared types, so every read states the
 columns and types it relies on; a file whose columns do not match fails early
 instead of silently changing a result.  Money is decimal(18,2) THB and
 timestamps are UTC instants.
