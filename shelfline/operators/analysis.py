@@ -307,3 +307,46 @@ def label_inventory_stock_status(raw_inventory: DataFrame) -> DataFrame:
         "snapshot_timestamp",
         R.stock_status("current_stock", "reorder_point", "max_stock").alias("stock_status"),
     )
+
+
+# --- summaries of the marts ---------------------------------------------------------------
+
+def rfm_segment_summary(customer_mart: DataFrame) -> DataFrame:
+    """Customers, buyers, lifetime value and average recency per RFM segment."""
+    return customer_mart.groupBy("rfm_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        _count_when(F.col("total_transactions") > 0).alias("buyers"),
+        F.sum("lifetime_value").cast(SUM_MONEY).alias("lifetime_value"),
+        F.avg("days_since_last_purchase").alias("avg_days_since_last_purchase"),
+    )
+
+
+def inventory_alert_summary(inventory_mart: DataFrame) -> DataFrame:
+    """Stock readings, units short and retail value at stake per (store, inventory alert)."""
+    return inventory_mart.groupBy("store_id", "inventory_alert").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("suggested_reorder_quantity").alias("suggested_reorder_units"),
+        F.sum("inventory_retail_value").cast(SUM_MONEY).alias("retail_value"),
+    )
+
+
+def campaign_channel_summary(campaigns: DataFrame) -> DataFrame:
+    """Campaigns, budget, attributed revenue and ROI per channel category, from the
+    one-row-per-campaign measures (so no day is counted twice)."""
+    grouped = campaigns.groupBy("channel_category").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("budget").cast("decimal(30,2)").alias("_budget"),
+        F.sum("attributed_revenue").cast("decimal(30,2)").alias("_revenue"),
+    )
+    return grouped.select(
+        "channel_category",
+        "campaigns",
+        F.col("_budget").cast(SUM_MONEY).alias("budget"),
+        F.col("_revenue").cast(SUM_MONEY).alias("attributed_revenue"),
+        F.when(
+            F.col("_budget") > 0,
+            R.round_half_up(R.ratio((F.col("_revenue") - F.col("_budget")) * 100, F.col("_budget")), 2),
+        )
+        .cast("double")
+        .alias("roi_percentage"),
+    )

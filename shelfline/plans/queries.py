@@ -268,3 +268,20 @@ def referential_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 def freshness_check(spark: SparkSession, root: str) -> DataFrame:
     w = _layers(spark, root)
     return O.freshness(w.raw_tables(), w.cfg)
+
+
+# --- summaries of the marts -------------------------------------------------------------------
+
+def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    mart = M.customer_analytics(M.customer_purchase_profile(w.dim_customers, w.fct_sales, w.cfg), w.cfg)
+    return A.rfm_segment_summary(mart)
+
+
+def inventory_alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.inventory_alert_summary(M.inventory_performance(_inventory_health(_layers(spark, root))))
+
+
+def campaign_channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return A.campaign_channel_summary(M.campaign_performance_by_campaign(w.stg_campaigns, w.fct_web_events, w.fct_sales))
