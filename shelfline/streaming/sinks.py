@@ -9,8 +9,6 @@ lost or counted twice.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,11 +48,10 @@ class EpochSink:
         )
         if not rows:
             return empty
-        parts = [
-            self.spark.read.schema(schema).parquet(r.path).withColumn("epoch", F.lit(r.epoch).cast("bigint"))
-            for r in rows
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        # One scan over every committed folder; each row's epoch comes from its file path.
+        return self.spark.read.schema(schema).parquet(*[r.path for r in rows]).withColumn(
+            "epoch", F.regexp_extract(F.col("_metadata.file_path"), r"epoch=(\d+)-", 1).cast("bigint")
+        )
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
