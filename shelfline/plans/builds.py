@@ -8,6 +8,7 @@ readers keep seeing the previous complete build, and a rerun commits anew.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +22,28 @@ from shelfline.plans.layers import Layers
 from shelfline.sources import storage
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_stores", "dim_date")
+# Independent tables written at the same time.
+PARALLEL_WRITES = 4
 FACT_LAYOUTS = {"fct_sales": P.FACT_SALES, "fct_inventory": P.FACT_INVENTORY, "fct_web_events": P.FACT_WEB}
 
 
+def _write_all(w: Layers, root: str, run_id: str, tables: dict[str, tuple[DataFrame, P.Layout]]) -> list[tuple[str, str, int]]:
+    """Write independent tables as concurrent Spark jobs (one driver thread each),
+    so that small writes share the cluster instead of queueing behind each other."""
+    with ThreadPoolExecutor(max_workers=min(len(tables), PARALLEL_WRITES)) as pool:
+        futures = {
+            name: pool.submit(P.write_table, df, root, name, run_id, w.cfg, layout) for name, (df, layout) in tables.items()
+        }
+        return [(name, *future.result()) for name, future in futures.items()]
+
+
 def _write_warehouse(w: Layers, root: str, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
     """Write dimensions and facts of one run; facts are read back for the marts so
     their joins are computed once."""
-    entries = []
-    for name in DIMENSIONS:
-        entries.append((name, *P.write_table(getattr(w, name), root, name, run_id, w.cfg)))
-    written = {}
-    for name, layout in FACT_LAYOUTS.items():
-        df = getattr(w, name)
-        path, count = P.write_table(df, root, name, run_id, w.cfg, layout)
-        entries.append((name, path, count))
-        written[name] = P.read_version(w.spark, path, df.schema)
-    return entries, written
+    entries = _write_all(w, root, run_id, {name: (getattr(w, name), P.PLAIN) for name in DIMENSIONS})
+    facts = _write_all(w, root, run_id, {name: (getattr(w, name), layout) for name, layout in FACT_LAYOUTS.items()})
+    written = {name: P.read_version(w.spark, path, getattr(w, name).schema) for name, path, _ in facts}
+    return entries + facts, written
 
 
 def _write_marts(w: Layers, root: str, run_id: str, facts: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
@@ -56,7 +63,7 @@ def _write_marts(w: Layers, root: str, run_id: str, facts: dict[str, DataFrame])
             P.PLAIN,
         ),
     }
-    return [(name, *P.write_table(df, root, name, run_id, w.cfg, layout)) for name, (df, layout) in marts.items()]
+    return _write_all(w, root, run_id, marts)
 
 
 def _publish_staging(w: Layers) -> list[str]:
