@@ -71,7 +71,9 @@ def test_reapplying_a_load_changes_nothing(spark):
 
 
 def test_as_of_join_picks_the_valid_version(spark):
-    t = lambda d: dt.datetime(2024, 1, d, tzinfo=UTC)
+    def t(day):
+        return dt.datetime(2024, 1, day, tzinfo=UTC)
+
     history = spark.createDataFrame(
         [("C1", "Gold", t(1), t(10)), ("C1", "Silver", t(10), None), ("C2", "Bronze", t(5), None)],
         "customer_id string, tier string, valid_from timestamp, valid_to timestamp",
