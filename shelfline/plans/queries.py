@@ -71,6 +71,7 @@ def dim_stores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension (generated from the run settings; written by the warehouse build)."""
     return _layers(spark, root).dim_date
 
 

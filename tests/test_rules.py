@@ -72,3 +72,13 @@ def test_surrogate_key_prices_by_value(spark):
     )
     keys = [r[0] for r in df.orderBy("i").select(R.surrogate_key("p")).collect()]
     assert keys[0] == keys[1] != keys[2]
+
+
+def test_calendar_dimension_matches_statement(spark, tiny):
+    from shelfline.operators.dimensions import dim_date
+    from shelfline.plans import reference_sql
+    from tests.compare import assert_same_rows
+
+    cal = dim_date(spark)
+    assert cal.count() == 1095
+    assert_same_rows(cal, tiny, reference_sql.CALENDAR_DIMENSION)
