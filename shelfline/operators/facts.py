@@ -18,11 +18,17 @@ from shelfline.operators.sequencing import number_within_groups
 
 
 def _customer_keys(dim_customers: DataFrame) -> DataFrame:
-    return dim_customers.where(F.col("is_current")).select("customer_id", "customer_key")
+    """(customer_id, customer_key) of current customers, one row per id.
+
+    Ids are unique in the master; stating it (a de-duplication on the id) lets
+    Catalyst drop the lookup entirely from plans that never read the key.
+    """
+    return dim_customers.where(F.col("is_current")).select("customer_id", "customer_key").dropDuplicates(["customer_id"])
 
 
 def _product_keys(dim_products: DataFrame) -> DataFrame:
-    return dim_products.where(F.col("is_current")).select("product_id", "product_key")
+    """(product_id, product_key) of current products, one row per id (see ``_customer_keys``)."""
+    return dim_products.where(F.col("is_current")).select("product_id", "product_key").dropDuplicates(["product_id"])
 
 
 def fact_sales(stg_sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:

@@ -114,11 +114,15 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marts_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the four stored marts, each as a full replacement stamped with the run time."""
+    """Rebuild the four stored marts, each as a full replacement stamped with the run time.
+
+    The campaign mart counts web events per day, for which staged events (the
+    rows of the web fact) suffice.
+    """
     w = Layers(spark, root)
     target = f"{w.output_root}/warehouse"
     run_id = storage.new_run_id()
-    facts = {"fct_sales": w.fct_sales, "fct_web_events": w.fct_web_events, "fct_inventory": w.fct_inventory}
+    facts = {"fct_sales": w.fct_sales, "fct_web_events": w.stg_web_events, "fct_inventory": w.fct_inventory}
     entries = _write_marts(w, target, run_id, facts)
     storage.commit(spark, target, entries, run_id)
     return P.manifest(spark, entries)

@@ -108,7 +108,9 @@ def daily_sales_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_web_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_web_traffic(_layers(spark, root).fct_web_events)
+    """Daily traffic; the web fact keeps every staged event, so counting staged events
+    gives the same figures without numbering events within sessions."""
+    return M.daily_web_traffic(_layers(spark, root).stg_web_events)
 
 
 def customer_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +152,7 @@ def inventory_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def _campaign_attribution(w: Layers) -> DataFrame:
     return M.campaign_attribution(
-        w.stg_campaigns, M.daily_web_traffic(w.fct_web_events), M.daily_sales_totals(w.fct_sales)
+        w.stg_campaigns, M.daily_web_traffic(w.stg_web_events), M.daily_sales_totals(w.fct_sales)
     )
 
 
@@ -167,7 +169,7 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_performance_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     w = _layers(spark, root)
-    return M.campaign_performance_by_campaign(w.stg_campaigns, w.fct_web_events, w.fct_sales)
+    return M.campaign_performance_by_campaign(w.stg_campaigns, w.stg_web_events, w.fct_sales)
 
 
 # --- analyses ----------------------------------------------------------------------------
@@ -285,4 +287,4 @@ def inventory_alert_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_channel_summary(spark: SparkSession, root: str) -> DataFrame:
     w = _layers(spark, root)
-    return A.campaign_channel_summary(M.campaign_performance_by_campaign(w.stg_campaigns, w.fct_web_events, w.fct_sales))
+    return A.campaign_channel_summary(M.campaign_performance_by_campaign(w.stg_campaigns, w.stg_web_events, w.fct_sales))
