@@ -14,6 +14,10 @@ from shelfline.operators import staging as S
 from shelfline.session import prepare, shared_dir
 from shelfline.sources.readers import scan_source
 
+# Version of the stored layout (tables, histories, stream state).  A change that makes
+# earlier stored output unreadable bumps it, so new runs start from a clean folder.
+LAYOUT_VERSION = 1
+
 RAW_TABLES = (
     "sales_transactions",
     "customers",
@@ -49,7 +53,7 @@ class Layers:
         """Where jobs over this input write: a folder of the shared directory
         named after the input folder, so different inputs never mix."""
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        return f"{shared_dir(self.spark)}/shelfline/{tag}"
+        return f"{shared_dir(self.spark)}/shelfline/v{LAYOUT_VERSION}/{tag}"
 
     # staging
     @cached_property
