@@ -7,7 +7,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfline.operators import facts as FT
 from shelfline.operators import staging as S
 from shelfline.plans import incremental
 from shelfline.plans.layers import Layers
