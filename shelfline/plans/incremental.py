@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import facts as FT
 from shelfline.operators import staging as S
 from shelfline.plans.layers import Layers
+from shelfline.session import shared_dir
 from shelfline.sources import storage
 
 NULL_BATCH = "none"
@@ -64,7 +65,13 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
                        by one, larger values trade partition rewrites for fewer jobs.
     """
     raw = w.raw("sales_transactions")
-    dims = (w.dim_customers, w.dim_products)
+    # Dimension keys are built once per run and stored (a reliable checkpoint in the
+    # shared folder), so every batch looks up the same keys without recomputing them.
+    shared_dir(spark)
+    dims = (
+        w.dim_customers.select("customer_id", "customer_key", "is_current").checkpoint(),
+        w.dim_products.select("product_id", "product_key", "is_current").checkpoint(),
+    )
     def fact_of(rows: DataFrame) -> DataFrame:
         return FT.fact_sales(S.stage_sales(rows, w.cfg), *dims)
 
