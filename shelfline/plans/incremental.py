@@ -15,7 +15,6 @@ leaves the previous partitions in force; applied batches are skipped on rerun.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +32,24 @@ def _batch_key(day: dt.date | None) -> str:
     return day.isoformat() if day is not None else NULL_BATCH
 
 
-def _batch_rows(raw: DataFrame, key: str) -> DataFrame:
+def _batch_key_column() -> F.Column:
+    """The batch of a raw row: its UTC arrival date as text, or the NULL batch."""
+    return F.coalesce(F.date_format(F.to_date("created_at"), "yyyy-MM-dd"), F.lit(NULL_BATCH))
+
+
+def _group_rows(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Raw rows of the given batches, read with one scan; the arrival-time range
+    reaches the Parquet scan, and the exact batch list then selects the rows."""
+    days = sorted(dt.date.fromisoformat(k) for k in keys if k != NULL_BATCH)
     created = F.col("created_at")
-    if key == NULL_BATCH:
-        return raw.where(created.isNull())
-    day = dt.date.fromisoformat(key)
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    return raw.where((created >= F.lit(start)) & (created < F.lit(start + dt.timedelta(days=1))))
+    cond = F.lit(False)
+    if days:
+        start = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
+        end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        cond = (created >= F.lit(start)) & (created < F.lit(end)) & F.to_date(created).isin(days)
+    if NULL_BATCH in keys:
+        cond = cond | created.isNull()
+    return raw.where(cond)
 
 
 def _state(spark: SparkSession, root: str) -> tuple[set[str], dict[str, str]]:
@@ -92,10 +102,7 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
         run_id = storage.new_run_id()
         entries: list[tuple[str, str, int | None]] = []
         if dates:
-            new_rows = reduce(
-                DataFrame.unionByName,
-                [fact_of(_batch_rows(raw, key)).withColumn("load_batch", F.lit(key)) for key in group],
-            )
+            new_rows = fact_of(_group_rows(raw, group)).withColumn("load_batch", _batch_key_column())
             old_paths = [current[d] for d in dates if d in current]
             content = new_rows
             if old_paths:
