@@ -101,3 +101,13 @@ def test_uncommitted_versions_stay_invisible(spark):
     storage.commit(spark, root, [("t", path1, n1)], run1)
     storage.write_version(df.union(df), root, "t", storage.new_run_id())  # written, never committed
     assert storage.read_committed(spark, root, "t").count() == 5 == n1
+
+
+def test_validation_stream_writes_each_row_once_across_reruns(spark, tiny):
+    total = Layers(spark, tiny).raw("sales_transactions").count()
+    first = streams.stream_sales_validation(spark, tiny)
+    assert first.count() == total
+    again = streams.stream_sales_validation(spark, tiny)  # resumes: nothing new arrives
+    assert again.count() == total
+    staged = Layers(spark, tiny).stg_sales.count()
+    assert again.where("reject_reason IS NULL").count() == staged
