@@ -93,3 +93,20 @@ def row_count_drift(current: DataFrame, previous: DataFrame | None, threshold_pc
             | F.col("row_count").isNull()
         ).alias("flagged"),
     )
+
+
+def unmatched_store_ids(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each non-NULL sales store id that names no store exactly, with its row count and
+    whether trimming and upper-casing it would name one (a fix-list for the feed).
+
+    Ids are first counted per raw value (one row per distinct id), so the joins with
+    the store list see the distinct ids only.
+    """
+    store_ids = stores.select(F.col("store_id").alias("_sid")).where(F.col("_sid").isNotNull()).distinct()
+    counted = sales.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"))
+    unmatched = counted.join(store_ids, counted["store_id"] == store_ids["_sid"], "left_anti")
+    normalized = unmatched.withColumn("normalized_id", F.upper(F.trim("store_id")))
+    fixable = normalized.join(store_ids, normalized["normalized_id"] == store_ids["_sid"], "left")
+    return fixable.select(
+        "store_id", "normalized_id", F.col("_sid").isNotNull().alias("matches_after_normalizing"), "rows"
+    )

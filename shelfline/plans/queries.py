@@ -288,3 +288,8 @@ def inventory_alert_summary(spark: SparkSession, root: str) -> DataFrame:
 def campaign_channel_summary(spark: SparkSession, root: str) -> DataFrame:
     w = _layers(spark, root)
     return A.campaign_channel_summary(M.campaign_performance_by_campaign(w.stg_campaigns, w.stg_web_events, w.fct_sales))
+
+
+def unmatched_store_ids(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return O.unmatched_store_ids(w.raw("sales_transactions"), w.raw("stores"))
