@@ -111,3 +111,42 @@ def test_validation_stream_writes_each_row_once_across_reruns(spark, tiny):
     assert again.count() == total
     staged = Layers(spark, tiny).stg_sales.count()
     assert again.where("reject_reason IS NULL").count() == staged
+
+
+def test_traffic_stream_counts_late_and_null_time_events_across_restarts(spark):
+    from shelfline.operators import marts as M
+    from shelfline.streaming.sinks import EpochSink, latest_per_key
+
+    root = tempfile.mkdtemp(prefix="shelfline-traffic-")
+    feed = os.path.join(root, "feed")
+
+    def ev(session, kind, when):
+        return (session, None, None, kind, "/", when)
+
+    # Made-up clickstream, including a late event, a NULL session and a NULL time.
+    first = [ev("s1", "page_view", t(1)), ev("s1", "add_to_cart", t(1, 11)), ev(None, "page_view", t(1)),
+             ev("s2", "product_view", t(2)), ev("s2", "product_view", t(2))]
+    second = [ev("s3", "page_view", None), ev("s1", "page_view", t(1, 20)), ev("s4", "search", t(3))]
+    schema = RAW_SCHEMAS["web_events"]
+    checkpoint, sink_root = f"{root}/ck", f"{root}/sink"
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*")
+        per = streams.session_day_stream(src)
+        sink = EpochSink(spark, sink_root)
+        q = (per.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda df, e: sink.write(e, {"session_days": df})).trigger(availableNow=True).start())
+        q.awaitTermination()
+        cur = latest_per_key(sink.read("session_days", per.schema), ["event_date", "session_id"])
+        return cur.groupBy("event_date").agg(
+            F.sum("events").alias("total_events"), F.count("session_id").alias("unique_visitors"),
+            F.sum("page_views").alias("page_views"), F.sum("product_views").alias("product_views"),
+            F.sum("cart_events").alias("cart_events"))
+
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{feed}/part1")
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{feed}/part2")
+    run()
+    result = run()
+    batch = M.daily_web_traffic(S.stage_web_events(spark.createDataFrame(first + second, schema)))
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
