@@ -92,3 +92,52 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
         return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
     at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
     return at, sorted_keys[at] == keys
+
+
+# Words are hashed as polynomials over their bytes, modulo 2**64, for all words at once.
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+# A value for each byte; A-Z have those of a-z.
+BYTE_VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256, np.uint64)[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+WHITE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+
+
+class Runs:
+    """Hashes of any runs of a sequence of 64-bit values; equal runs have equal hashes."""
+
+    _powers = {}
+
+    def __init__(self, values: np.ndarray):
+        self.power = self.powers(BASE, len(values) + 1)
+        self.sums = np.append(np.uint64(0), np.cumsum(values * self.powers(BASE_INVERSE, len(values))))
+
+    @classmethod
+    def powers(cls, base: int, size: int) -> np.ndarray:
+        known = cls._powers.get(base)
+        if known is None or len(known) < size:
+            known = cls._powers[base] = np.cumprod(np.append(np.uint64(1), np.full(size, base, np.uint64)))
+        return known[:size]
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.power[np.maximum(end - 1, 0)]
+
+
+class Words:
+    """The words of some texts in one sequence: ``start`` (byte offset) and ``key`` of each.
+
+    The texts stand one after another in ``data``, each followed by a line feed.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        white = WHITE[self.data]
+        turns = np.flatnonzero(np.diff(white, prepend=True))
+        self.start, end = turns[::2], turns[1::2]
+        key = Runs(BYTE_VALUES[self.data])(self.start, end)
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        self.key = key ^ (key >> np.uint64(32))
+        self.text_end = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+
+    def before(self, offset: np.ndarray) -> np.ndarray:
+        """How many words start before each byte offset."""
+        return np.searchsorted(self.start, offset)

@@ -8,14 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfline.llm.common import KeyFilter, WordKeys, stored
+from shelfline.llm.common import KeyFilter, Runs, Words, stored
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
 WHOLE = -1
-# A run of words is hashed as a polynomial over its words' keys, modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+# Told apart from lines' keys by these.
 PREFIX, SUFFIX, FIRST = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA5A3564E27F8862B, 0xC2B2AE3D27D4EB4F))
 DOCS_AT_ONCE = 500
 
@@ -23,25 +21,20 @@ DOCS_AT_ONCE = 500
 class Lines:
     """All lines with words of some texts, and keys of any run of words in them."""
 
-    def __init__(self, texts: list[bytes], words: WordKeys):
-        split = [[line.split() for line in text.lower().split(b"\n")] for text in texts]
-        sizes = np.array([len(line) for doc in split for line in doc], np.int64)
-        per_doc = [len(doc) for doc in split]
-        doc = np.repeat(np.arange(len(texts)), per_doc)
-        at = np.arange(len(sizes)) - np.repeat(np.cumsum([0, *per_doc[:-1]]), per_doc)
-        own = words([w for d in split for line in d for w in line])
-        powers = lambda base: np.cumprod(np.append(np.uint64(1), np.full(len(own), base, np.uint64)))
-        self.power = powers(BASE)
-        self.sums = np.append(np.uint64(0), np.cumsum(own * powers(BASE_INVERSE)[:-1]))
-        ends = np.cumsum(sizes)
+    def __init__(self, texts: list[bytes]):
+        words = Words(texts)
+        line_ends = np.flatnonzero(words.data == ord("\n"))
+        ends = words.before(line_ends)
+        sizes = np.diff(ends, prepend=0)
         full = sizes > 0
-        self.start, self.end, self.size = (ends - sizes)[full], ends[full], sizes[full]
-        self.doc, self.at = doc[full], at[full]
+        self.end, self.size = ends[full], sizes[full]
+        self.start = self.end - self.size
+        doc = np.searchsorted(words.text_end, line_ends, side="right")
+        first = np.searchsorted(doc, np.arange(len(texts)))
+        self.doc, self.at = doc[full], (np.arange(len(doc)) - first[doc])[full]
+        self.run = Runs(words.key)
         self.key = self.run(self.start, self.end)
 
-    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.power[np.maximum(end - 1, 0)]
-
     def halves(self) -> tuple[np.ndarray, np.ndarray]:
         """Per editable line three keys of its halves, and the lines' numbers.
 
@@ -61,7 +54,7 @@ class Lines:
         """Keys of the line without its first word, without its second, and so on."""
         a, b = self.start[line], self.end[line]
         word = np.arange(a, b)
-        return self.run(np.full(b - a, a), word) * self.power[b - 1 - word] + self.run(word + 1, np.full(b - a, b)) * (word + 1 < b)
+        return self.run(np.full(b - a, a), word) * self.run.power[b - 1 - word] + self.run(word + 1, np.full(b - a, b)) * (word + 1 < b)
 
 
 def scan(docs: DataFrame, shape: str, made) -> DataFrame:
@@ -69,11 +62,10 @@ def scan(docs: DataFrame, shape: str, made) -> DataFrame:
     names = [field.split()[0] for field in shape.split(", ")]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordKeys()
         for batch in batches:
             for portion in (batch.slice(i, DOCS_AT_ONCE) for i in range(0, batch.num_rows, DOCS_AT_ONCE)):
                 ids = portion.column("doc_id").to_numpy()
-                columns = made(Lines(portion.column("text").to_pylist(), words), ids)
+                columns = made(Lines(portion.column("text").to_pylist()), ids)
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.uint64).view(np.int64)) for c in columns], names)
 
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")

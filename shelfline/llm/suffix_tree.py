@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shelfline.llm.common import WordKeys, find, stored
+from shelfline.llm.common import Words, find, stored
 
 # Symbols are numbered; these two stand for the end of a text (and what comes before its
 # start) and for every word too rare to be a symbol of its own.
@@ -19,6 +19,7 @@ END, RARE = 0, 1
 BITS = 21
 NONE = (1 << BITS) - 1
 END_KEY = np.uint64(0)
+TEXTS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -85,22 +86,22 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
-def batch_keys(batch: pa.RecordBatch, keys: WordKeys) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all tokens of a batch, an end after each text, and the place after each end."""
-    found = [keys(text.as_py().lower().split()) for text in batch.column("text")]
-    ends = np.cumsum([len(x) + 1 for x in found], dtype=np.int64)
-    return np.concatenate([part for x in found for part in (x, [END_KEY])]).astype(np.uint64), ends
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few texts at a time: keys of all their tokens, an end after each text, and the place after it."""
+    for batch in batches:
+        for portion in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+            words = Words(portion.column("text").to_pylist())
+            ends = words.before(words.text_end)
+            yield portion, np.insert(words.key, ends, END_KEY), ends + np.arange(1, len(ends) + 1)
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
     """``key`` and ``n`` of every distinct token of these texts."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = WordKeys()
-        for batch in batches:
-            if batch.num_rows:
-                found, n = np.unique(batch_keys(batch, keys)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+        for _, keys, _ in portions(batches):
+            found, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return texts(docs).mapInArrow(each, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -143,12 +144,10 @@ def fit(training: DataFrame, settings: Settings = Settings()) -> tuple[Tree, Dat
         root[:] = 1.0
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordKeys()
-        for batch in batches:
-            if batch.num_rows:
-                found = grams(*batch_keys(batch, words), keys, symbols)
-                found, times = np.unique(np.concatenate([found, found | (NONE << 2 * BITS)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["gram", "n"])
+        for _, own, ends in portions(batches):
+            found = grams(own, ends, keys, symbols)
+            found, times = np.unique(np.concatenate([found, found | (NONE << 2 * BITS)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["gram", "n"])
 
     after = (
         texts(training)
@@ -210,12 +209,9 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
     rare_base = math.log10(tree.root[RARE])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, t = WordKeys(), model.value
+        t = model.value
         base, is_symbol = t.base(t.counts), t.symbols != RARE
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, ends = batch_keys(batch, words)
+        for batch, keys, ends in portions(batches):
             starts = np.concatenate([[0], ends[:-1]])
             packed, back = np.unique(grams(keys, ends, t.keys, t.symbols), return_inverse=True)
             tree_p = t.log_p(packed)[back]
