@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfline.session import shared_dir
@@ -62,30 +61,6 @@ class KeyFilter:
         return (found >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-class _Seen(dict):
-    def __init__(self, key):
-        self.key = key
-
-    def __missing__(self, word):
-        self[word] = value = self.key(word)
-        return value
-
-
-class WordKeys:
-    """64-bit keys of words; a word met before is looked up instead of hashed again.
-
-    It forgets all words once it holds ``most`` of them, which bounds its memory.
-    """
-
-    def __init__(self, key=xxhash.xxh64_intdigest, most: int = 1_000_000):
-        self.seen, self.most = _Seen(key), most
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        if len(self.seen) > self.most:
-            self.seen.clear()
-        return np.fromiter(map(self.seen.__getitem__, words), np.uint64, len(words))
-
-
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key stands in a sorted array, and whether it is there."""
     if not len(sorted_keys):
@@ -123,7 +98,7 @@ class Runs:
 
 
 class Words:
-    """The words of some texts in one sequence: ``start`` (byte offset) and ``key`` of each.
+    """The words of some texts in one sequence: ``start`` and ``end`` (byte offsets) and ``key`` of each.
 
     The texts stand one after another in ``data``, each followed by a line feed.
     """
@@ -132,8 +107,8 @@ class Words:
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         white = WHITE[self.data]
         turns = np.flatnonzero(np.diff(white, prepend=True))
-        self.start, end = turns[::2], turns[1::2]
-        key = Runs(BYTE_VALUES[self.data])(self.start, end)
+        self.start, self.end = turns[::2], turns[1::2]
+        key = Runs(BYTE_VALUES[self.data])(self.start, self.end)
         key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         self.key = key ^ (key >> np.uint64(32))
         self.text_end = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)

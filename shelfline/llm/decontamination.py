@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from shelfline.llm.common import KeyFilter, WordKeys, stored
+from shelfline.llm.common import KeyFilter, Runs, Words, find, stored
 
 WINDOW = 10
 SHORTEST_ITEM = 5
+TEXTS_AT_ONCE = 500
 # Punctuation and symbols are left out before words are compared.
 MARKS = b".,;:!?()[]{}\"'#$%&*|<>=~^_"
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -39,55 +39,92 @@ def canonical(word: bytes, names: bool) -> str:
     return lower
 
 
-class Templates:
-    """Keys of all template windows of a text.
-
-    Each text is read twice: with capitalised words as words, so that a passage is found
-    in any case, and with them as names.  A window counts if at least half of it is words.
-    """
+def keys_of(words: list[str]) -> np.ndarray:
+    """Keys of canonical words; the lowest bit marks placeholders."""
+    typed = np.isin(words, list(TYPES.values()))
+    return Words([w.encode() for w in words]).key & ~ONE | typed.astype(np.uint64)
 
-    def __init__(self):
-        marked = lambda names: lambda word: xxhash.xxh64_intdigest(t := canonical(word, names)) & ~1 | (t in TYPES.values())
-        self.keys = {names: WordKeys(marked(names)) for names in (False, True)}
 
-    def windows(self, words: list[bytes], size: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-        """For both readings: the keys of all windows of this size, and which of them count."""
-        count = len(words) - size + 1
-        if count < 1:
-            return
-        for names, keys in self.keys.items():
-            found = keys(words)
-            typed = np.cumsum(np.concatenate([[0], found & np.uint64(1)]).astype(np.int32))
-            window = np.full(count, 2 * size + names, np.uint64)
-            for i in range(size):
-                window = window * np.uint64(0x9E3779B97F4A7C15) + found[i : i + count]
-            yield names, window ^ (window >> np.uint64(32)), (typed[size:] - typed[:-size]) * 2 <= size
+ONE = np.uint64(1)
+FIXED = sorted(zip((Words([w.encode() for w in NUMBER_WORDS + UNIT_WORDS]).key & ~ONE).tolist(), keys_of([canonical(w.encode(), False) for w in NUMBER_WORDS + UNIT_WORDS]).tolist()))
+FIXED_WORDS, FIXED_KEYS = np.array(FIXED, np.uint64).T
+NAME_KEY = keys_of([TYPES["name"]])[0]
+LETTERS = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+IS_LETTER = (LETTERS >= ord("a")) & (LETTERS <= ord("z"))
+IS_CAPITAL = IS_LETTER & (np.arange(256) <= ord("Z"))
 
 
-def split(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(None, MARKS).split()
+class Templates:
+    """Canonical keys of all words of some texts, in two readings.
 
+    Capitalised words are words in the first, so that a passage is found in any case, and
+    names in the second.  Words of plain letters are handled all at once; the others go
+    through ``canonical`` once each and are remembered, up to a bounded number.
+    """
 
-def find_windows(table: DataFrame, id_column: str, sizes: Callable[[int], list[int]], wanted: KeyFilter | None) -> DataFrame:
-    """Template windows of the texts of a table: all, or those whose key may be wanted."""
+    def __init__(self, most: int = 500_000):
+        self.known: dict[int, tuple[int, int]] = {}
+        self.most = most
+
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        count = lambda marked: np.diff(np.append(0, np.cumsum(marked))[np.stack([words.start, words.end])], axis=0)[0]
+        capitals, letters = count(IS_CAPITAL[words.data]), count(IS_LETTER[words.data])
+        title = (capitals == 1) & IS_CAPITAL[words.data[words.start]]
+        plain = words.key & ~ONE
+        at, fixed = find(FIXED_WORDS, plain)
+        plain = np.where(fixed, FIXED_KEYS[at], plain)
+        names = np.where(title & ~fixed, NAME_KEY, plain)
+        hard = np.flatnonzero(letters < words.end - words.start)
+        own = words.key[hard] ^ (capitals[hard] * 2 + title[hard]).astype(np.uint64)
+        distinct, place, back = np.unique(own, return_index=True, return_inverse=True)
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = [i for i, key in enumerate(distinct.tolist()) if key not in self.known]
+        if new:
+            texts = [words.data[words.start[i] : words.end[i]].tobytes() for i in hard[place[new]]]
+            made = [keys_of([canonical(t, reading) for t in texts]).tolist() for reading in (False, True)]
+            self.known.update(zip(distinct[new].tolist(), zip(*made)))
+        if len(hard):
+            plain[hard], names[hard] = np.array([self.known[key] for key in distinct.tolist()], np.uint64)[back].T
+        return plain, names
+
+
+def find_windows(table: DataFrame, id_column: str, sizes: list[int], own_size: int | None = None, wanted: KeyFilter | None = None) -> DataFrame:
+    """Template windows of the texts of a table.
+
+    A window counts if at least half of it is words.  With ``wanted``, only windows whose
+    key may be in it are returned.  With ``own_size``, each text has windows of that size
+    only, or one of all its words if it has fewer.
+    """
     shape = "id long, at long, size int, key long, template string, slots array<string>"
-    names_of = [field.split()[0] for field in shape.split(", ")]
+    columns = [field.split()[0] for field in shape.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.list_(pa.string())]
 
+    def found(ids: list[int], words: Words, templates: Templates) -> Iterator[tuple]:
+        ends = words.before(words.text_end)
+        lengths = np.diff(ends, prepend=0)
+        text = np.repeat(np.arange(len(ids)), lengths)
+        for names, keys in enumerate(templates.read(words)):
+            run, typed = Runs(keys), np.append(0, np.cumsum(keys & ONE))
+            for size in sizes:
+                start = np.arange(max(len(keys) - size + 1, 0))
+                use = (text[start] == text[start + size - 1]) & ((typed[start + size] - typed[start]) * 2 <= size)
+                if own_size:
+                    use &= np.minimum(lengths, own_size)[text[start]] == size
+                key = run(start, start + size) ^ np.uint64(2 * size + names)
+                for i in np.flatnonzero(use & wanted.holds(key) if wanted else use).tolist():
+                    own = [words.data[words.start[j] : words.end[j]].tobytes() for j in range(i, i + size)]
+                    template = [canonical(w, bool(names)) for w in own]
+                    slots = [w.decode("utf-8", "replace").lower() for w, t in zip(own, template) if t in TYPES.values()]
+                    yield ids[text[i]], i - int(ends[text[i]] - lengths[text[i]]), size, int(key[i].view(np.int64)), " ".join(template), slots
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
-            rows = []
-            for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = split(text.as_py())
-                for size in sizes(len(words)):
-                    for names, keys, counts in templates.windows(words, size):
-                        for at in np.flatnonzero(counts & wanted.holds(keys) if wanted else counts).tolist():
-                            own = words[at : at + size]
-                            template = [canonical(w, names) for w in own]
-                            slots = [w.decode("utf-8", "replace").lower() for w, t in zip(own, template) if t in TYPES.values()]
-                            rows.append((row_id, at, size, int(keys[at].view(np.int64)), " ".join(template), slots))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], names_of)
+            for portion in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+                words = Words([(t or b"").translate(None, MARKS) for t in portion.column(1).to_pylist()])
+                rows = list(found(portion.column(0).to_pylist(), words, templates))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], columns)
 
     return table.select(F.col(id_column).cast("long"), F.col("text").cast("binary")).mapInArrow(each, shape)
 
@@ -105,11 +142,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
     Only windows that pass a key filter of fixed size leave the scan of the documents.
     """
-    item_sizes = lambda n: [min(window, n)] if n >= SHORTEST_ITEM else []
-    items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", item_sizes, None).distinct())
+    possible = list(range(min(SHORTEST_ITEM, window), window + 1))
+    items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", possible, own_size=window).distinct())
     sizes = [r["size"] for r in items.select("size").distinct().collect()]
     wanted = KeyFilter(items, "key")
-    found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", lambda n: sizes, wanted)
+    found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, wanted=wanted)
     own = items.select("key", "template", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     replaced = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots"))) == F.size(F.array_distinct("item_slots"))
     totals = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("all_windows"))

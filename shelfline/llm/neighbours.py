@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 def with_successors(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """Deal rows out so that each task can see every row's successor in order of ``key``.
 
-    The rows are cut into ``parts`` ranges of about equal size.  The first row of each
+    The rows are cut into ``parts`` ranges of about equal size, several for each task.  The first row of each
     range is also sent to the end of the range before it (to the last range's end for the
     first of all).  Returns the columns of rows plus ``part`` and ``borrowed`` (true for
     these copies), sorted in each task by part, borrowed, key.  Rows with a NULL key are
@@ -33,6 +33,6 @@ def with_successors(rows: DataFrame, key: str, parts: int) -> DataFrame:
         .join(F.broadcast(lent), key, "left")
         .withColumn("place", F.explode(F.when(F.col("lent_to").isNull(), F.array(once)).otherwise(F.array(once, again))))
         .select(*rows.columns, "place.*")
-        .repartition(parts, "part")
+        .repartition("part")
         .sortWithinPartitions("part", "borrowed", key)
     )

@@ -101,7 +101,7 @@ def compare_with_edits(docs: DataFrame, chain: int = 2) -> DataFrame:
     the order and are left out; rows that share one follow each other.  A single row is
     its own next document.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     shape = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     names = [field.split()[0] for field in shape.split(", ")]
