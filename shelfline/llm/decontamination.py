@@ -134,8 +134,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
     Texts are compared in windows of ``window`` words in which numbers, units and names
     are placeholders (items with fewer words: the whole item; under five words: never).
-    A window matches if its words are equal and each value of the item is replaced by one
-    value throughout.  Returns ``doc_id``, ``item_id``, ``windows`` (distinct windows of
+    Windows match if their words are equal and, over all windows of one copy, each value
+    of the item is replaced by one value; a copy with a verbatim window always counts.  Returns ``doc_id``, ``item_id``, ``windows`` (distinct windows of
     the item found) and ``share`` of the item's windows, one row per matching pair.
 
     Rows without an id, NULL and empty texts match nothing; repeated rows count once.
@@ -148,14 +148,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     wanted = KeyFilter(items, "key")
     found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, wanted=wanted)
     own = items.select("key", "template", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    replaced = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots"))) == F.size(F.array_distinct("item_slots"))
+    # Windows that stand equally far apart in both texts belong to one copy of the item.
+    values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
+    one_value_each = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
     totals = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("all_windows"))
     return (
         found.withColumnRenamed("id", "doc_id")
         .join(own, ["key", "template"])
-        .where(replaced)
+        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(values.alias("values"), F.max(F.col("item_slots") == F.col("slots")).alias("verbatim"), F.collect_set("item_at").alias("places"))
+        .where(F.col("verbatim") | one_value_each)
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_at").alias("windows"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("windows"))
         .join(totals, "item_id")
         .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("all_windows")).alias("share"))
     )

@@ -151,9 +151,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     stays as it is, and so do rows without a doc_id.  Rows that share a doc_id count as
     one document and lose the same places.  All columns are kept.
     """
-    taken = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list(F.col("at").cast("int")).alias("taken_lines"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("taken_lines", i)), "\n")
-    text = F.when(F.col("taken_lines").isNull(), F.col("text")).otherwise(left)
-    joined = docs.join(taken.withColumnRenamed("doc_id", "taken_from"), F.col("doc_id") == F.col("taken_from"), "left")
-    others = [F.col(f"`{c}`") if c.lower() != "text" else F.col("left_text").alias(c) for c in docs.columns]
-    return joined.withColumn("left_text", text).where(F.col("taken_lines").isNull() | F.col("left_text").rlike(r"[^ \t-\r]")).select(*others)
+    taken = repeated_lines(docs).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.col("at").cast("int")).alias("taken"))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("taken", i)), "\n")
+    columns = [F.col("text").alias(c) if c.lower() == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
+    return (
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]).alias("doc"), F.col("doc_id").alias("id"), "text")
+        .join(taken, "id", "left")
+        .withColumn("text", F.when(F.col("taken").isNull(), F.col("text")).otherwise(left))
+        .where(F.col("taken").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
+        .select(*columns)
+    )

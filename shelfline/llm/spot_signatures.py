@@ -117,16 +117,16 @@ def compare_with_edits(docs: DataFrame, chain: int = 2) -> DataFrame:
         last = part = None
         for batch in batches:
             made = []
-            for doc_id, text, at in zip(*(batch.column(c) for c in ("doc_id", "text", "part"))):
+            for doc_id, text, at, borrowed in zip(*(batch.column(c) for c in ("doc_id", "text", "part", "borrowed"))):
                 text = text.as_py()
                 row = (doc_id.as_py(), text, signatures(text.encode(), chain))
                 if last is not None and at.as_py() == part:
                     made.append(compared(last, row))
-                last, part = row, at.as_py()
+                last, part = None if borrowed.as_py() else row, at.as_py()
             columns = zip(*made) if made else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names)
 
-    return with_successors(rows, "doc_id", parts).select("doc_id", "text", "part").mapInArrow(each, shape)
+    return with_successors(rows, "doc_id", parts).select("doc_id", "text", "part", "borrowed").mapInArrow(each, shape)
 
 
 TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
