@@ -11,6 +11,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from shelfline.config import AS_OF_SETTING
 from shelfline.plans import builds, checks, incremental, queries, snapshots
 from shelfline.streaming import jobs as streams
 
@@ -36,8 +37,11 @@ def main() -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding one <table>.parquet per raw table")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--as-of", metavar="YYYY-MM-DD", help="run date; the default is that of RunConfig")
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"shelfline-{args.job}").getOrCreate()
+    if args.as_of:
+        spark.conf.set(AS_OF_SETTING, args.as_of)
     available[args.job](spark, args.folder).show(args.rows, truncate=False)
 
 

@@ -7,9 +7,11 @@ reading the clock, so the same inputs always give the same outputs.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 UTC = dt.timezone.utc
 
 
@@ -25,7 +27,6 @@ class RunConfig:
     calendar_start / calendar_end  bounds of the calendar dimension, end exclusive
     holiday_month_days    month-day pairs that are public holidays in every year
     trailing_days    window of the trailing sales figures
-    hot_group_rows   groups larger than this are numbered by a range-partitioned path
     """
 
     as_of: dt.date = dt.date(2025, 1, 1)
@@ -41,7 +42,6 @@ class RunConfig:
         default=("01-01", "04-13", "04-14", "04-15", "05-01", "12-31")
     )
     trailing_days: int = 30
-    hot_group_rows: int = 5_000_000
 
     @property
     def end_date(self) -> dt.date:
@@ -58,3 +58,16 @@ class RunConfig:
 
 
 DEFAULT = RunConfig()
+AS_OF_SETTING = "spark.shelfline.as_of"
+
+
+def session_config(spark: SparkSession) -> RunConfig:
+    """The settings for jobs of this session: the defaults, as of the date in ``spark.shelfline.as_of``.
+
+    The reporting period keeps its start, and tables are stamped with the run date.
+    """
+    day = spark.conf.get(AS_OF_SETTING, None)
+    if not day:
+        return DEFAULT
+    as_of = dt.date.fromisoformat(day)
+    return replace(DEFAULT, as_of=as_of, run_ts=dt.datetime.combine(as_of, dt.time(), UTC))

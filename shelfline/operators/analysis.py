@@ -154,14 +154,14 @@ def top_products_by_store(fct_sales: DataFrame, k: int = 10, buckets: int = 64)
 
 # --- web ------------------------------------------------------------------------------------
 
-def web_funnel_by_page_category(fct_web_events: DataFrame) -> DataFrame:
+def web_funnel_by_page_category(stg_web_events: DataFrame) -> DataFrame:
     """Events, sessions, registered events, cart adds and purchases per (date, page category)."""
-    return fct_web_events.groupBy("event_date", "page_category").agg(
+    return stg_web_events.groupBy("event_date", "page_category").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("session_id").alias("sessions"),
         _count_when(F.col("user_type") == "Registered").alias("registered_events"),
-        F.sum("cart_event").alias("cart_events"),
-        F.sum("purchase_event").alias("purchase_events"),
+        _count_when(F.col("event_type") == "add_to_cart").alias("cart_events"),
+        _count_when(F.col("event_type") == "purchase").alias("purchase_events"),
     )
 
 
@@ -345,7 +345,7 @@ def campaign_channel_summary(campaigns: DataFrame) -> DataFrame:
         F.col("_revenue").cast(SUM_MONEY).alias("attributed_revenue"),
         F.when(
             F.col("_budget") > 0,
-            R.round_half_up(R.ratio((F.col("_revenue") - F.col("_budget")) * 100, F.col("_budget")), 2),
+            R.round_half_up(R.ratio(R.exact((F.col("_revenue") - F.col("_budget")) * 100, 24, 2), R.exact("_budget", 20, 2)), 2),
         )
         .cast("double")
         .alias("roi_percentage"),

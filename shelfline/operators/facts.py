@@ -4,7 +4,8 @@ Dimension lookups are left joins on the natural id, with the dimension filtered
 to current rows and projected to (id, key) *before* the join, so the build side
 is as small as it can be.  No broadcast is forced: the adaptive planner turns the
 join into a broadcast when the projected dimension is small and otherwise keeps
-a sort-merge join whose skewed partitions (the walk-in customer) it splits.
+a sort-merge join whose skewed partitions (the walk-in customer) it splits, which it
+can only do if nothing stands between the shuffle and the join.
 """
 
 from __future__ import annotations
@@ -18,17 +19,13 @@ from shelfline.operators.sequencing import number_within_groups
 
 
 def _customer_keys(dim_customers: DataFrame) -> DataFrame:
-    """(customer_id, customer_key) of current customers, one row per id.
-
-    Ids are unique in the master; stating it (a de-duplication on the id) lets
-    Catalyst drop the lookup entirely from plans that never read the key.
-    """
-    return dim_customers.where(F.col("is_current")).select("customer_id", "customer_key").dropDuplicates(["customer_id"])
+    """(customer_id, customer_key) of current customers; ids are unique in the master."""
+    return dim_customers.where(F.col("is_current")).select("customer_id", "customer_key")
 
 
 def _product_keys(dim_products: DataFrame) -> DataFrame:
-    """(product_id, product_key) of current products, one row per id (see ``_customer_keys``)."""
-    return dim_products.where(F.col("is_current")).select("product_id", "product_key").dropDuplicates(["product_id"])
+    """(product_id, product_key) of current products; ids are unique in the catalogue."""
+    return dim_products.where(F.col("is_current")).select("product_id", "product_key")
 
 
 def fact_sales(stg_sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -81,16 +78,15 @@ def fact_web_events(
 
     Events are numbered within session_id by time, ties broken by type, page,
     product and customer (NULLs first), so numbering is repeatable.  All NULL
-    session ids form one session; very large sessions are numbered through the
-    range-partitioned path of ``number_within_groups``.  Numbering runs on the
-    staged events, before the key lookups, since it reads its input more than once.
+    session ids form one session.  Sessions are numbered hour by hour, and events
+    without a time type by type, so that no session has to fit in one task.
     """
     numbered = number_within_groups(
         stg_web_events,
-        ["session_id"],
+        "session_id",
+        [F.date_trunc("hour", "event_timestamp"), F.when(F.col("event_timestamp").isNull(), F.col("event_type"))],
         [F.col(c).asc_nulls_first() for c in SESSION_ORDER],
         "event_sequence",
-        cfg.hot_group_rows,
     )
     joined = numbered.join(_customer_keys(dim_customers), "customer_id", "left").join(
         _product_keys(dim_products), "product_id", "left"

@@ -21,13 +21,13 @@ def _sum_money(c: str) -> Column:
     return F.sum(c).cast(SUM_MONEY)
 
 
-def _mean_exact(c: str) -> Column:
+def _mean_exact(c: str | Column, total: str = "decimal(30,2)") -> Column:
     """Average of a decimal column as an exact quotient (NULLs ignored).
 
     Spark's ``avg`` on decimals keeps only 4 extra digits, which could round twice;
     sum / count keeps at least 10.
     """
-    return R.ratio(F.sum(c).cast("decimal(30,2)"), R.exact(F.count(c)))
+    return R.ratio(F.sum(c).cast(total), R.exact(F.count(c), 12))
 
 
 def _div_round(num: Column, den: Column, places: int) -> Column:
@@ -49,6 +49,8 @@ def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
     latter).
     """
     pm = F.col("payment_method")
+    discount = F.col("discount_amount")
+    discount_percent = F.when(discount > 0, R.ratio(discount * 100, F.col("total_amount"))).otherwise(0).cast("decimal(28,14)")
     grouped = fct_sales.groupBy("transaction_date", "store_id").agg(
         F.countDistinct("transaction_id").alias("total_transactions"),
         F.countDistinct("customer_key").alias("unique_customers"),
@@ -57,7 +59,7 @@ def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
         _sum_money("discount_amount").alias("total_discounts"),
         F.sum("net_revenue").cast("decimal(30,2)").alias("_net"),
         _mean_exact("net_revenue").alias("_avg_net"),
-        F.avg("discount_rate").alias("_avg_rate"),
+        _mean_exact(discount_percent, "decimal(34,14)").alias("_avg_rate"),
         _count_when(F.col("had_discount")).alias("discounted_transactions"),
         F.count(F.lit(1)).alias("_rows"),
         _count_when(F.col("time_of_day") == "Morning").alias("morning_transactions"),
@@ -81,7 +83,7 @@ def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
         _div_round(R.exact("total_items_sold"), R.exact("total_transactions"), 2)
         .cast("double")
         .alias("items_per_transaction"),
-        R.round_half_up(F.col("_avg_rate") * 100, 2).alias("avg_discount_rate"),
+        R.round_half_up("_avg_rate", 2).cast("double").alias("avg_discount_rate"),
         "discounted_transactions",
         _div_round(R.exact("discounted_transactions", 22) * 100, R.exact("_rows"), 2)
         .cast("double")
@@ -397,7 +399,7 @@ def campaign_measures(df: DataFrame) -> DataFrame:
         dagger(b, ac).alias("customer_acquisition_cost"),
         dagger(b, uv).alias("cost_per_visitor"),
         dagger(b, F.col("attributed_transactions")).alias("cost_per_transaction"),
-        F.when(b > 0, _div_round((v - b) * 100, b, 2)).otherwise(0).cast("double").alias("roi_percentage"),
+        F.when(b > 0, _div_round(R.exact((v - b) * 100, 24, 2), b, 2)).otherwise(0).cast("double").alias("roi_percentage"),
         R.round_half_up(v - b, 2).cast("double").alias("net_profit"),
         rating.alias("performance_rating"),
         _div_round(v, R.exact(per_day), 2).cast("double").alias("daily_revenue"),

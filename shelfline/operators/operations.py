@@ -32,9 +32,13 @@ FRESHNESS_COLUMNS = (
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL id matches no parent id (an anti join)."""
-    ids = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(ids, column, "left_anti")
+    """Non-NULL child ids that match no parent id, with their ``rows``.
+
+    Rows are counted per id first, so an id that many rows share is one row of the join.
+    """
+    ids = parent.select(F.col(parent_column).alias(column))
+    counted = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(ids, column, "left_anti")
 
 
 def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,7 +47,7 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent in RELATIONS:
         name = f"{child}.{column}->{parent}"
         counted = orphan_rows(tables[child].select(column), column, tables[parent], column).agg(
-            F.count(F.lit(1)).alias("orphan_rows")
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows")
         )
         parts.append(counted.select(F.lit(name).alias("relation"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)

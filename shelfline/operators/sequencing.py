@@ -1,91 +1,25 @@
-"""Numbering rows within groups when some groups are very large.
+"""Numbering rows within groups, some of which may be very large.
 
-A window ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends each group to
-one task, so a group holding a third of the data (all NULL session ids form one
-group, for instance) becomes one huge task.  Here groups larger than a threshold
-("hot" groups) are range-partitioned on (key, order) across many tasks instead:
-each task numbers its slice, the slice sizes are summed into offsets (one row
-per hot group and task, so tiny), and offsets are added back.  Other groups keep
-the ordinary window.  Both paths give the same numbers.
-
-The slice of each hot row is recorded as data and the slices are checkpointed to
-the shared folder, so the numbering and the offsets read the very same slices
-(a second range partitioning could sample different boundaries).
+A window over a whole group sends it to one task.  Here groups are cut into slices that
+follow one another in the order: each slice is numbered on its own, and the sizes of the
+group's earlier slices are added.  Only slice sizes are ever gathered per group.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.session import shared_dir
-
-
-def _null_safe_match(keys: list[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
 
+def number_within_groups(df: DataFrame, group: str, slices: list[Column], order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group (NULLs form one group).
 
-def number_within_groups(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    name: str,
-    hot_rows: int,
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group of ``keys``
-    in ``order`` (NULL keys form one group).
-
-    hot_rows  groups with more rows than this take the range-partitioned path.  At
-              most rows / hot_rows groups can be hot, which bounds the list of hot
-              keys that is collected and broadcast.
+    slices  columns that never decrease along ``order`` (NULLs first)
     """
-    spark = df.sparkSession
-    window = Window.partitionBy(*keys).orderBy(*order)
-    hot_keys = df.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys).collect()
-    if not hot_keys:
-        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
-
-    hot_prefix, off_prefix = "__hot_", "__off_"
-    hot = spark.createDataFrame(hot_keys, df.select(*keys).schema).select(
-        *[F.col(k).alias(hot_prefix + k) for k in keys], F.lit(True).alias("__is_hot")
-    )
-    marked = df.join(F.broadcast(hot), _null_safe_match(keys, hot_prefix), "left").drop(
-        *[hot_prefix + k for k in keys]
-    )
-    normal = (
-        marked.where(F.col("__is_hot").isNull())
-        .drop("__is_hot")
-        .withColumn(name, F.row_number().over(window).cast("bigint"))
-    )
-
-    shared_dir(spark)
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = (
-        marked.where(F.col("__is_hot"))
-        .drop("__is_hot")
-        .repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
-        .withColumn("__slice", F.spark_partition_id())
-        .checkpoint()
-    )
-    local = spread.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*keys, "__slice").orderBy(*order))
-    )
-    before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        spread.groupBy(*keys, "__slice")
-        .count()
-        .withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .select(*[F.col(k).alias(off_prefix + k) for k in keys], F.col("__slice").alias("__off_slice"), "__offset")
-    )
-    numbered_hot = (
-        local.join(
-            F.broadcast(offsets),
-            _null_safe_match(keys, off_prefix) & (F.col("__slice") == F.col("__off_slice")),
-            "inner",
-        )
-        .withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint"))
-        .drop(*[off_prefix + k for k in keys], "__off_slice", "__offset", "__local", "__slice")
-    )
-    return normal.unionByName(numbered_hot)
+    keys = [f"_slice_{i}" for i in range(len(slices))]
+    # Arrays make NULLs equal to each other in joins, and unequal to any value.
+    sliced = df.withColumn("_group", F.array(group)).withColumns({k: F.array(s) for k, s in zip(keys, slices)})
+    earlier = Window.partitionBy("_group").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy("_group", *keys).count().select("_group", *keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_group", *keys).orderBy(*order))
+    return sliced.join(sizes, ["_group", *keys]).withColumn(name, (within + F.col("_before")).cast("bigint")).select(*df.columns, name)

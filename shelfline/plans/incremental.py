@@ -8,7 +8,9 @@ then commits, in one log append, the new partition locations together with a
 record that the batch is applied.  Untouched partitions are never rewritten.
 
 Re-applying a batch is harmless: rows are tagged with their batch, and a batch's
-own earlier rows are replaced rather than added.  A stop before the commit
+own earlier rows are replaced rather than added.  That is also how rows recorded
+later on an applied date get in: each batch is logged with its number of raw rows,
+and is applied again when there are more.  A stop before the commit
 leaves the previous partitions in force; applied batches are skipped on rerun.
 """
 
@@ -18,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.operators import facts as FT
 from shelfline.operators import staging as S
@@ -52,18 +55,18 @@ def _group_rows(raw: DataFrame, keys: list[str]) -> DataFrame:
     return raw.where(cond)
 
 
-def _state(spark: SparkSession, root: str) -> tuple[set[str], dict[str, str]]:
-    """Applied batches and the current folder of every date partition, from the log."""
-    log = storage.read_log(spark, root)
-    if log is None:
-        return set(), {}
-    applied, current = set(), {}
-    for row in log.orderBy("commit_seq").collect():
-        kind, _, value = row.table_name.partition("=")
+def _state(spark: SparkSession, root: str) -> tuple[dict[str, int | None], dict[str, str]]:
+    """Rows applied of every batch and the current folder of every date partition.
+
+    Only the newest log entry of each is read: one per arrival date and one per sale date.
+    """
+    applied, current = {}, {}
+    for name, (path, rows) in storage.latest_versions(spark, root).items():
+        kind, _, value = name.partition("=")
         if kind == "batch":
-            applied.add(value)
+            applied[value] = rows
         elif kind == "date":
-            current[value] = row.path
+            current[value] = path
     return applied, current
 
 
@@ -75,6 +78,31 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
                        by one, larger values trade partition rewrites for fewer jobs.
     """
     raw = w.raw("sales_transactions")
+    schema = FT.fact_sales(w.stg_sales, w.dim_customers, w.dim_products).withColumn("load_batch", F.lit("")).schema
+    applied, current = _state(spark, root)
+    # A batch is applied again, replacing its rows, once more rows have been recorded on its date.
+    arrived = {r.batch: r["count"] for r in raw.groupBy(_batch_key_column().alias("batch")).count().collect()}
+    pending = sorted((k for k, rows in arrived.items() if applied.get(k) != rows), key=lambda k: (k == NULL_BATCH, k))
+    if pending:
+        _apply(spark, w, root, raw, schema, pending, arrived, current, batches_per_write)
+    paths = [current[d] for d in sorted(current)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _apply(
+    spark: SparkSession,
+    w: Layers,
+    root: str,
+    raw: DataFrame,
+    schema: StructType,
+    pending: list[str],
+    arrived: dict[str, int],
+    current: dict[str, str],
+    batches_per_write: int,
+) -> None:
+    """Write and commit the pending batches; ``current`` follows the date partitions."""
     # Dimension keys are built once per run and stored (a reliable checkpoint in the
     # shared folder), so every batch looks up the same keys without recomputing them.
     shared_dir(spark)
@@ -85,17 +113,10 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
     def fact_of(rows: DataFrame) -> DataFrame:
         return FT.fact_sales(S.stage_sales(rows, w.cfg), *dims)
 
-    schema = fact_of(raw).withColumn("load_batch", F.lit("")).schema
-
     touched: dict[str, list[str]] = {}
-    pairs = S.stage_sales(raw, w.cfg).select(F.to_date("created_at").alias("b"), "transaction_date").distinct()
+    pairs = S.stage_sales(_group_rows(raw, pending), w.cfg).select(F.to_date("created_at").alias("b"), "transaction_date").distinct()
     for r in pairs.collect():
         touched.setdefault(_batch_key(r.b), []).append(r.transaction_date.isoformat())
-    all_batches = sorted({_batch_key(r.b) for r in raw.select(F.to_date("created_at").alias("b")).distinct().collect()},
-                         key=lambda k: (k == NULL_BATCH, k))
-
-    applied, current = _state(spark, root)
-    pending = [k for k in all_batches if k not in applied]
     for start in range(0, len(pending), batches_per_write):
         group = pending[start : start + batches_per_write]
         dates = sorted({d for key in group for d in touched.get(key, [])})
@@ -111,7 +132,7 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
             out = f"{root}/fct_sales/batch={group[0]}-{run_id}"
             (
                 content.withColumn("partition_date", F.col("transaction_date"))
-                .repartition("partition_date")
+                .hint("rebalance", "partition_date")
                 .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
                 .partitionBy("partition_date")
                 .parquet(out)
@@ -119,13 +140,8 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
             for d in dates:
                 entries.append((f"date={d}", f"{out}/partition_date={d}", None))
                 current[d] = f"{out}/partition_date={d}"
-        entries += [(f"batch={key}", root, None) for key in group]
+        entries += [(f"batch={key}", root, arrived[key]) for key in group]
         storage.commit(spark, root, entries, run_id)
-        applied.update(group)
-    paths = [current[d] for d in sorted(current)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
 
 
 def incremental_sales_load(spark: SparkSession, root: str, batches_per_write: int = 30) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.config import DEFAULT, RunConfig
+from shelfline.config import RunConfig, session_config
 from shelfline.operators import dimensions as D
 from shelfline.operators import facts as FT
 from shelfline.operators import staging as S
@@ -37,10 +37,10 @@ class Layers:
     optimises together with whatever reads it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
-        self.cfg = cfg
+        self.cfg = cfg or session_config(spark)
 
     def raw(self, name: str) -> DataFrame:
         return scan_source(self.spark, self.root, name)

@@ -34,7 +34,7 @@ class Layout:
 
 FACT_SALES = Layout(partition_by=("transaction_date",), sort_within=("store_id", "customer_id"))
 FACT_WEB = Layout(partition_by=("event_date",), sort_within=("session_id", "event_type"))
-FACT_INVENTORY = Layout(cluster_by=("store_id", "stock_status"))
+FACT_INVENTORY = Layout(cluster_by=("store_id", "stock_status", "product_id"))
 DAILY_SALES = Layout(order_by=(("transaction_date", True), ("store_id", False)))
 PLAIN = Layout()
 

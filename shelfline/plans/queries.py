@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.config import DEFAULT, RunConfig
+from shelfline.config import RunConfig
 from shelfline.operators import analysis as A
 from shelfline.operators import approx as X
 from shelfline.operators import marts as M
@@ -18,7 +18,7 @@ from shelfline.plans import publish as P
 from shelfline.plans.layers import Layers
 
 
-def _layers(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Layers:
+def _layers(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Layers:
     return Layers(spark, root, cfg)
 
 
@@ -202,7 +202,7 @@ def current_inventory_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_funnel_by_page_category(spark: SparkSession, root: str) -> DataFrame:
-    return A.web_funnel_by_page_category(_layers(spark, root).fct_web_events)
+    return A.web_funnel_by_page_category(_layers(spark, root).stg_web_events)
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,6 @@ from shelfline.streaming.sinks import EpochSink, latest_per_key
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("maxFilesPerTrigger", 1)
         .parquet(stream_glob(root, name))
     )
 

@@ -62,6 +62,19 @@ def test_incremental_load_equals_full_build_and_reruns_cleanly(spark):
     assert again.count() == full.count()
 
 
+def test_rows_recorded_later_on_an_applied_date_are_loaded(spark):
+    root = tempfile.mkdtemp(prefix="shelfline-inc-")
+    made_up_tables(spark, root, SALES)
+    incremental.load_incrementally(spark, Layers(spark, root), f"{root}/out")
+    later = [sale("h", t(1), t(3, 18)), sale("i", t(9), t(3, 19))]
+    spark.createDataFrame(later, RAW_SCHEMAS["sales_transactions"]).write.mode("append").parquet(f"{root}/sales_transactions.parquet")
+    w = Layers(spark, root)
+    loaded = incremental.load_incrementally(spark, w, f"{root}/out")
+    columns = w.fct_sales.columns
+    assert sorted(map(tuple, loaded.select(*columns).collect()), key=str) == sorted(map(tuple, w.fct_sales.collect()), key=str)
+    assert {"h", "i"} <= {r.transaction_id for r in loaded.collect()}
+
+
 def test_streams_survive_restart_and_count_late_rows(spark):
     root = tempfile.mkdtemp(prefix="shelfline-stream-")
     feed = os.path.join(root, "feed")

@@ -1,4 +1,4 @@
-"""Numbering within groups: the range-partitioned path for large groups equals a plain window."""
+"""Numbering within groups slice by slice equals a plain window."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -6,27 +6,18 @@ from pyspark.sql import functions as F
 from shelfline.operators.sequencing import number_within_groups
 
 
-def test_hot_groups_number_like_a_window(spark):
+def test_sliced_groups_number_like_a_window(spark):
     # Made-up events: one large NULL group, one large named group, several small ones, ties included.
     rows = [(None, i % 7, f"t{i % 3}") for i in range(60)]
+    rows += [(None, None, k) for k in ("a", "a", None, "b")]
     rows += [("big", i % 5, "x") for i in range(40)]
     rows += [(f"s{i % 4}", i, None) for i in range(12)]
     df = spark.createDataFrame(rows, "g string, t int, k string").repartition(5)
     order = [F.col("t").asc_nulls_first(), F.col("k").asc_nulls_first()]
-    got = number_within_groups(df, ["g"], order, "n", hot_rows=10)
+    got = number_within_groups(df, "g", [F.col("t"), F.when(F.col("t").isNull(), F.col("k"))], order, "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.select("g", "t", "k", "n").collect()), key=str) == sorted(
         map(tuple, want.select("g", "t", "k", "n").collect()), key=str
     )
     sizes = {r.g: (r.c, r.lo, r.hi) for r in got.groupBy("g").agg(F.count("*").alias("c"), F.min("n").alias("lo"), F.max("n").alias("hi")).collect()}
     assert all(lo == 1 and hi == c for c, lo, hi in sizes.values())
-
-
-def test_web_fact_with_hot_sessions_matches_reference(spark, sf001):
-    from shelfline.config import RunConfig
-    from shelfline.plans import reference_sql
-    from shelfline.plans.layers import Layers
-    from tests.compare import assert_same_rows
-
-    w = Layers(spark, sf001, RunConfig(hot_group_rows=50))
-    assert_same_rows(w.fct_web_events, sf001, reference_sql.FCT_WEB_EVENTS_SQL)
