@@ -95,8 +95,10 @@ def plan_mix(
     one task, however large.
     """
     kept = without(docs, *ADDED)
+    # Numbered, so that no name clashes, and apart, so that columns nobody reads stay behind.
+    carried = {f"_{i}": name for i, name in enumerate(kept.columns)}
     sized = kept.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("doc"),
+        *[F.col(f"`{name}`").alias(number) for number, name in carried.items()],
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("origin"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         F.col("doc_id").alias("id"),
@@ -133,7 +135,7 @@ def plan_mix(
         .withColumn("middle", middle)
         .withColumn("copies", copies)
         .select(
-            "doc.*",
+            *[F.col(number).alias(name) for number, name in carried.items()],
             "size",
             "source_size",
             "target",
