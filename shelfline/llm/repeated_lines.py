@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfline.llm.common import KeyFilter, Runs, Words, stored
+from shelfline.llm.common import KeyFilter, Runs, Words, stored, written
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         cut = np.concatenate([np.full(len(whole), WHOLE), *[np.arange(lines.size[i]) for i in near]])
         return key, cut.astype(np.int64), ids[lines.doc[line]], lines.at[line]
 
-    rows = stored(scan(docs, "key long, cut long, doc_id long, at long", sent))
+    rows = written(scan(docs, "key long, cut long, doc_id long, at long", sent))
     place = F.struct("doc_id", "at")
     of_key = Window.partitionBy("key")
     limits = (
