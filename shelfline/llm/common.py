@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfline.session import shared_dir
@@ -72,6 +74,15 @@ class KeyFilter:
         found = self.packed.value[(place >> np.uint64(3)).astype(np.int64)]
         return (found >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose key may be in the set, without a shuffle."""
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(self.holds(batch.column(column).to_numpy().view(np.uint64))))
+
+        return rows.mapInArrow(each, rows.schema)
+
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key stands in a sorted array, and whether it is there."""

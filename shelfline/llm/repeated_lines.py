@@ -130,6 +130,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return key, cut.astype(np.int64), ids[lines.doc[line]], lines.at[line]
 
     rows = written(scan(docs, "key long, cut long, doc_id long, at long", sent))
+    # Most keys occur once and are left behind before rows are shuffled whole.
+    rows = KeyFilter(rows.groupBy("key").count().where("count > 1"), "key").keep(rows, "key")
     place = F.struct("doc_id", "at")
     of_key = Window.partitionBy("key")
     limits = (
