@@ -8,7 +8,7 @@ result typed double is cast only after rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import DEFAULT, RunConfig
@@ -412,11 +412,26 @@ def campaign_performance(attribution: DataFrame) -> DataFrame:
     return campaign_measures(attribution)
 
 
-def campaign_days(stg_campaigns: DataFrame) -> DataFrame:
-    """(campaign_id, day) for every day of each campaign's period; empty for
-    NULL or reversed periods."""
-    valid = stg_campaigns.where(F.col("start_date") <= F.col("end_date"))
-    return valid.select("campaign_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+PERIOD = ["start_date", "end_date"]
+
+
+def period_days(stg_campaigns: DataFrame) -> DataFrame:
+    """(start_date, end_date, day) for every day of each distinct campaign period;
+    empty for NULL or reversed periods."""
+    periods = stg_campaigns.where(F.col("start_date") <= F.col("end_date")).select(*PERIOD).distinct()
+    return periods.select(*PERIOD, F.explode(F.sequence("start_date", "end_date")).alias("day"))
+
+
+def returning_ids(rows: DataFrame, day: str, id_column: str) -> DataFrame:
+    """Ids active on each day, counted by the day they were last active before (NULL: never).
+
+    Distinct ids of a period are those whose previous day lies before its start, summed
+    over its days.  The table holds at most one row per pair of calendar days, however
+    many ids there are, and an id has at most one row per day in the window.
+    """
+    active = rows.select(F.col(day).alias("day"), F.col(id_column).alias("id")).where("day IS NOT NULL AND id IS NOT NULL").distinct()
+    previous = F.lag("day").over(Window.partitionBy("id").orderBy("day"))
+    return active.select("day", previous.alias("previous")).groupBy("day", "previous").agg(F.count(F.lit(1)).alias("ids"))
 
 
 def campaign_performance_by_campaign(
@@ -424,46 +439,35 @@ def campaign_performance_by_campaign(
 ) -> DataFrame:
     """One row per campaign over its whole period, with the campaign measures.
 
-    Additive figures come from per-day totals.  Distinct counts cannot be summed
-    over days, so the facts are first reduced to distinct (day, id) pairs and
-    those pairs are joined to the campaign's days; the distinct count per
-    campaign is then taken over the whole period.
+    The facts are first reduced to calendar-sized tables: totals per day, and ids per
+    day and previous day.  Only these meet the campaigns' periods.
     """
-    days = campaign_days(stg_campaigns)
-    web = fct_web_events.where(F.col("event_date").isNotNull())
-    web_daily = web.groupBy("event_date").agg(F.count(F.lit(1)).alias("total_web_events"), *_funnel_counts())
-    web_totals = (
-        days.join(web_daily, days["day"] == web_daily["event_date"])
-        .groupBy("campaign_id")
-        .agg(*[F.sum(c).alias(c) for c in ("total_web_events", "page_views", "product_views", "cart_events")])
-    )
-    sessions = web.where(F.col("session_id").isNotNull()).select("event_date", "session_id").distinct()
-    visitors = (
-        days.join(sessions, days["day"] == sessions["event_date"])
-        .groupBy("campaign_id")
-        .agg(F.countDistinct("session_id").alias("unique_visitors"))
-    )
-    revenue_daily = fct_sales.groupBy("transaction_date").agg(F.sum("net_revenue").alias("revenue"))
-    revenue = (
-        days.join(revenue_daily, days["day"] == revenue_daily["transaction_date"])
-        .groupBy("campaign_id")
-        .agg(_sum_money("revenue").alias("attributed_revenue"))
-    )
-    tx_pairs = fct_sales.select("transaction_date", "transaction_id").distinct()
-    transactions = (
-        days.join(tx_pairs, days["day"] == tx_pairs["transaction_date"])
-        .groupBy("campaign_id")
-        .agg(F.countDistinct("transaction_id").alias("attributed_transactions"))
+    days = period_days(stg_campaigns)
+
+    def distinct_ids(facts: DataFrame, day: str, id_column: str, name: str) -> DataFrame:
+        first_in_period = F.col("previous").isNull() | (F.col("previous") < F.col("start_date"))
+        return (
+            days.join(returning_ids(facts, day, id_column), "day")
+            .where(first_in_period)
+            .groupBy(*PERIOD)
+            .agg(F.sum("ids").alias(name))
+        )
+
+    web_daily = fct_web_events.groupBy(F.col("event_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("total_web_events"), *_funnel_counts()
     )
-    cust_pairs = fct_sales.where(F.col("customer_key").isNotNull()).select("transaction_date", "customer_key").distinct()
-    customers = (
-        days.join(cust_pairs, days["day"] == cust_pairs["transaction_date"])
-        .groupBy("campaign_id")
-        .agg(F.countDistinct("customer_key").alias("attributed_customers"))
+    web_sums = [F.sum(c).alias(c) for c in ("total_web_events", "page_views", "product_views", "cart_events")]
+    revenue_daily = fct_sales.groupBy(F.col("transaction_date").alias("day")).agg(F.sum("net_revenue").alias("revenue"))
+    parts = (
+        days.join(web_daily, "day").groupBy(*PERIOD).agg(*web_sums),
+        days.join(revenue_daily, "day").groupBy(*PERIOD).agg(_sum_money("revenue").alias("attributed_revenue")),
+        distinct_ids(fct_web_events, "event_date", "session_id", "unique_visitors"),
+        distinct_ids(fct_sales, "transaction_date", "transaction_id", "attributed_transactions"),
+        distinct_ids(fct_sales, "transaction_date", "customer_key", "attributed_customers"),
     )
     out = stg_campaigns.select(*CAMPAIGN_COLUMNS)
-    for part in (web_totals, visitors, transactions, revenue, customers):
-        out = out.join(part, "campaign_id", "left")
+    for part in parts:
+        out = out.join(part, PERIOD, "left")
     out = out.select(
         *CAMPAIGN_COLUMNS,
         *[_zero_filled(c) for c in WEB_MEASURES],

@@ -38,9 +38,15 @@ def _write_all(w: Layers, root: str, run_id: str, tables: dict[str, tuple[DataFr
 
 
 def _write_warehouse(w: Layers, root: str, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
-    """Write dimensions and facts of one run; facts are read back for the marts so
-    their joins are computed once."""
+    """Write dimensions and facts of one run.
+
+    Facts and marts use the dimensions as written, so every key they hold is there even
+    if a raw master changes meanwhile.  Facts are read back for the marts so their joins
+    are computed once.
+    """
     entries = _write_all(w, root, run_id, {name: (getattr(w, name), P.PLAIN) for name in DIMENSIONS})
+    for name, path, _ in entries:
+        setattr(w, name, P.read_version(w.spark, path, getattr(w, name).schema))
     facts = _write_all(w, root, run_id, {name: (getattr(w, name), layout) for name, layout in FACT_LAYOUTS.items()})
     written = {name: P.read_version(w.spark, path, getattr(w, name).schema) for name, path, _ in facts}
     return entries + facts, written
@@ -117,12 +123,15 @@ def marts_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four stored marts, each as a full replacement stamped with the run time.
 
     The campaign mart counts web events per day, for which staged events (the
-    rows of the web fact) suffice.
+    rows of the web fact) suffice.  Three marts read the sales fact, so it is written
+    once for this run, outside the committed tables.
     """
     w = Layers(spark, root)
     target = f"{w.output_root}/warehouse"
     run_id = storage.new_run_id()
-    facts = {"fct_sales": w.fct_sales, "fct_web_events": w.stg_web_events, "fct_inventory": w.fct_inventory}
+    path, _ = P.write_table(w.fct_sales, f"{w.output_root}/intermediate", "fct_sales", run_id, w.cfg)
+    sales = P.read_version(spark, path, w.fct_sales.schema)
+    facts = {"fct_sales": sales, "fct_web_events": w.stg_web_events, "fct_inventory": w.fct_inventory}
     entries = _write_marts(w, target, run_id, facts)
     storage.commit(spark, target, entries, run_id)
     return P.manifest(spark, entries)
@@ -131,7 +140,7 @@ def marts_refresh(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
     """All 36 assertions: violations stored per check, failure counts returned."""
     w = Layers(spark, root)
-    return C.run_suite(spark, w, "data_quality_run", C.all_checks(w))
+    return C.run_suite(spark, w, C.all_checks(w))
 
 
 def row_count_drift(spark: SparkSession, root: str, threshold_pct: float = 20.0) -> DataFrame:

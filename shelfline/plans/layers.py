@@ -17,6 +17,8 @@ from shelfline.sources.readers import scan_source
 # Version of the stored layout (tables, histories, stream state).  A change that makes
 # earlier stored output unreadable bumps it, so new runs start from a clean folder.
 LAYOUT_VERSION = 1
+# Session setting that keeps the tables of, say, a trial run apart from production.
+NAMESPACE_SETTING = "spark.shelfline.namespace"
 
 RAW_TABLES = (
     "sales_transactions",
@@ -51,9 +53,11 @@ class Layers:
     @property
     def output_root(self) -> str:
         """Where jobs over this input write: a folder of the shared directory
-        named after the input folder, so different inputs never mix."""
+        named after the namespace and the input folder, so neither trial runs and
+        production nor different inputs ever mix."""
+        namespace = self.spark.conf.get(NAMESPACE_SETTING, "prod")
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        return f"{shared_dir(self.spark)}/shelfline/v{LAYOUT_VERSION}/{tag}"
+        return f"{shared_dir(self.spark)}/shelfline/v{LAYOUT_VERSION}/{namespace}/{tag}"
 
     # staging
     @cached_property

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import history as H
 from shelfline.operators import staging as S
+from shelfline.plans import publish as P
 from shelfline.plans.layers import Layers
 from shelfline.sources import storage
 from shelfline.sources.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
@@ -87,9 +88,14 @@ def masked_customer_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_customer_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Each staged sale with the customer's segment and tier valid at the time of sale."""
+    """Each staged sale with the customer's segment and tier valid at the time of sale.
+
+    The history is stored first: a join on stored rows can be split where one customer
+    has very many sales, a join on the result of a window can't.
+    """
     w = Layers(spark, root)
     history = H.scd2_replay(w.raw("customer_loads"), "customer_id", "updated_at", CUSTOMER_ATTRIBUTES)
+    history = P.publish(spark, history, f"{w.output_root}/history", "customers_by_updated_at", w.cfg)
     sales = S.stage_sales(w.raw("sales_transactions"), w.cfg).select(
         "transaction_id", "product_id", "customer_id", "transaction_timestamp"
     )

@@ -2,12 +2,14 @@
 stopped part-way leaves the previous complete build in force."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfline.plans import builds
 from shelfline.plans import publish as P
-from shelfline.plans.layers import Layers
+from shelfline.plans.layers import RAW_TABLES, Layers
 from shelfline.sources import storage
 
 
@@ -33,3 +35,34 @@ def test_build_commits_all_tables_and_survives_a_stop(spark, tiny, monkeypatch):
     with pytest.raises(RuntimeError):
         builds.warehouse_build(spark, tiny)
     assert storage.latest_versions(spark, target) == committed
+
+
+def test_facts_use_the_dimensions_just_written(spark, tiny, tmp_path, monkeypatch):
+    for name in RAW_TABLES:
+        shutil.copy(f"{tiny}/{name}.parquet", tmp_path)
+    w = Layers(spark, str(tmp_path))
+    real_write = builds._write_all
+
+    def write_then_change_master(layers, root, run_id, tables):
+        entries = real_write(layers, root, run_id, tables)
+        if "dim_customers" in tables:
+            # Made-up change: the customer master is emptied between the two writes.
+            master = tmp_path / "customers.parquet"
+            pq.write_table(pq.read_table(master).slice(0, 0), master)
+        return entries
+
+    monkeypatch.setattr(builds, "_write_all", write_then_change_master)
+    entries, facts = builds._write_warehouse(w, f"{w.output_root}/warehouse", storage.new_run_id())
+    customers = spark.read.parquet({name: path for name, path, _ in entries}["dim_customers"])
+    keys = facts["fct_sales"].where("customer_key IS NOT NULL").select("customer_key")
+    assert not keys.isEmpty()
+    assert keys.join(customers, "customer_key", "left_anti").isEmpty()
+
+
+def test_namespaces_keep_outputs_apart(spark, tiny):
+    production = Layers(spark, tiny).output_root
+    spark.conf.set("spark.shelfline.namespace", "dev")
+    try:
+        assert Layers(spark, tiny).output_root != production
+    finally:
+        spark.conf.unset("spark.shelfline.namespace")

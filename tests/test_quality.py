@@ -3,11 +3,13 @@
 from pyspark.sql import functions as F
 
 from shelfline.operators import quality as Q
+from shelfline.plans.checks import result_table, run_suite
+from shelfline.plans.layers import Layers
+from shelfline.sources import storage
 
 
 def counts(spark, checks):
-    v = Q.violations(checks)
-    return {r.check_name: r.failures for r in Q.failure_counts(spark, v, [c.name for c in checks]).collect()}
+    return {name: rows.count() for name, rows in Q.violations(checks).items()}
 
 
 def test_checks_count_failures(spark):
@@ -51,3 +53,15 @@ def test_row_count_drift_flags_large_changes(spark):
     assert got == {"a": (10.0, False), "b": (50.0, True), "new": (None, True), "gone": (None, True)}
     first = {r.table_name: r.flagged for r in row_count_drift(current, None).collect()}
     assert first == {"a": False, "b": False, "new": False}
+
+
+def test_every_check_has_its_own_stored_table(spark, tiny):
+    w = Layers(spark, tiny)
+    df = spark.createDataFrame([("a", 1), (None, 2)], "id string, n int")
+    checks = [Q.check_not_null("not_null:t.id", df, "id"), Q.check_range("range:t.n", df, "n", lower=0), Q.check_unique("unique:t.id", df, "id")]
+    counts = {r.check_name: r.failures for r in run_suite(spark, w, checks).collect()}
+    assert counts == {"not_null:t.id": 1, "range:t.n": 0, "unique:t.id": 0}
+    stored = {name: storage.read_committed(spark, f"{w.output_root}/test_results", result_table(name)) for name in counts}
+    assert [tuple(r) for r in stored["not_null:t.id"].collect()] == [(None, 2)]
+    assert stored["range:t.n"].columns == ["id", "n"] and stored["range:t.n"].isEmpty()
+    assert stored["unique:t.id"].columns == ["id", "count"] and stored["unique:t.id"].isEmpty()
