@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from shelfline.llm.common import stored
 from shelfline.llm.neighbours import with_successors
 
 # Very common words of English, German, French and Spanish.  They occur all over a text
@@ -26,6 +29,11 @@ ANCHORS = frozenset(
 LOWER = bytes(range(256)).lower()
 MARKS = b".,;:!?()[]{}\"'#$%&*|<>=~^_"
 DIGITS = 8
+# Signatures that start with the same digits are counted together when their rarity is measured.
+RARITY_DIGITS = 5
+# Keeps pairs at exactly the least similarity from being lost to rounding.
+ROUNDING = 1e-9
+EMPTY = np.empty(0, np.int64)
 # Lists and tables hold few common words: after so many words without one, a chain starts anyway.
 LONGEST_GAP = 4
 
@@ -90,6 +98,64 @@ def fingerprints(docs: DataFrame, chain: int = 2) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(each, "doc_id long, fingerprint string")
 
 
+def similar(prints: DataFrame, is_query: Column, least: float = 0.8) -> DataFrame:
+    """Find every document whose signatures are like a query document's.
+
+    prints: ``doc_id`` and ``fingerprint``; ``is_query`` says which rows are looked up
+    among all.  Documents with equal fingerprints are compared once, under the smallest
+    of their doc_ids.  Returns ``query``, ``doc_id`` and ``likeness`` (Jaccard, ``least``
+    or more) for all pairs of different fingerprints.  Rows without a doc_id and
+    documents without words are like no other.
+
+    Fingerprints are partitioned by size, so that similar ones lie in the same or the
+    next partition.  There, two can only be similar if they share one of their rarest
+    signatures, early enough for the rest to suffice; these pairs are compared in full.
+    Rarity is read from a table of fixed size, counted over all fingerprints.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must lie between 0 and 1")
+    known = prints.where("doc_id IS NOT NULL AND fingerprint <> ''")
+    sets = stored(known.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.max(F.coalesce(is_query, F.lit(False))).alias("asked")))
+    counts = np.zeros(16**RARITY_DIGITS, np.int64)
+    starts = F.regexp_extract_all("fingerprint", F.lit(f"(.{{{RARITY_DIGITS}}}).{{{DIGITS - RARITY_DIGITS}}}"), F.lit(1))
+    for start, count in sets.select(F.explode(starts).alias("start")).groupBy("start").count().toLocalIterator():
+        counts[int(start, 16)] = count
+    common = prints.sparkSession.sparkContext.broadcast(counts)
+
+    def by_rarity(print_: str) -> np.ndarray:
+        found = np.frombuffer(bytes.fromhex(print_), ">u4").astype(np.int64)
+        return found[np.lexsort((found, common.value[found >> 4 * (DIGITS - RARITY_DIGITS)]))]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = [by_rarity(print_) for print_ in batch.column(0).to_pylist()]
+            sizes = np.array([len(found) for found in ranked], np.int64)
+            ranked = [found[: size - math.ceil(least * size - ROUNDING) + 1] for found, size in zip(ranked, sizes.tolist())]
+            row = np.repeat(np.arange(len(ranked)), [len(found) for found in ranked])
+            columns = [batch.column(1).take(pa.array(row)), batch.column(2).take(pa.array(row)), sizes[row], np.concatenate([EMPTY, *ranked]), np.concatenate([EMPTY, *[np.arange(len(found)) for found in ranked]])]
+            yield pa.RecordBatch.from_arrays([*columns[:2], *map(pa.array, columns[2:])], ["id", "asked", "size", "signature", "at"])
+
+    band = F.floor(F.log("size") / (math.log(1 / least) * (1 + ROUNDING)))
+    rows = stored(sets.mapInArrow(rarest, "id long, asked boolean, size long, signature long, at long").withColumn("band", band))
+    asked = rows.where("asked").select("signature", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band"), F.struct("id", "size", "at").alias("q"))
+    most_shared = F.least(F.col("q.size") - F.col("q.at"), F.col("size") - F.col("at"))
+    pairs = (
+        asked.join(rows, ["signature", "band"])
+        .where((F.col("q.id") != F.col("id")) & (most_shared >= (F.col("q.size") + F.col("size")) * (least / (1 + least)) - ROUNDING))
+        .select(F.col("q.id").alias("query"), F.col("id").alias("doc_id"))
+        .distinct()
+    )
+    whole = F.regexp_extract_all("fingerprint", F.lit(f".{{{DIGITS}}}"), F.lit(0))
+    named = lambda key, name: sets.select(F.col("id").alias(key), whole.alias(name))
+    shared = F.size(F.array_intersect("a", "b"))
+    return (
+        pairs.join(named("query", "a"), "query")
+        .join(named("doc_id", "b"), "doc_id")
+        .select("query", "doc_id", (shared / (F.size("a") + F.size("b") - shared)).alias("likeness"))
+        .where(F.col("likeness") >= least)
+    )
+
+
 def compare_with_edits(docs: DataFrame, chain: int = 2) -> DataFrame:
     """Measure how fingerprints react to edits: compare each document with an edited copy.
 

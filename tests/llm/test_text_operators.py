@@ -230,6 +230,32 @@ def test_fingerprints_compare_each_document_with_its_edited_copy(docs):
         assert found[i].near_edited == (len(own & changed) / len(own | changed) if own | changed else 1)
 
 
+def test_similar_signature_sets_are_all_found(spark):
+    draw = random.Random(8)
+    pool = [f"{draw.getrandbits(32):08x}" for _ in range(400)]
+    sets = [frozenset(), frozenset(), frozenset(pool[:4]), frozenset(pool[:5]), frozenset(pool[:6]), frozenset(pool[1:5]), frozenset(pool[:4])]
+    for size in (3, 10, 40, 200):
+        first = draw.sample(pool, size)
+        for _ in range(15):
+            sets.append(frozenset(first[draw.randrange(max(size // 6, 1)) :] + draw.sample(pool, draw.randrange(size // 8 + 1))))
+    rows = [(i, spot_signatures.fingerprint(found)) for i, found in enumerate(sets)] + [(None, "00000001"), (3, spot_signatures.fingerprint(sets[3]))]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string").repartition(3)
+    found = spot_signatures.similar(prints, F.col("doc_id") % 2 == 0).collect()
+    smallest, asked = {}, set()
+    for i, one in enumerate(sets):
+        smallest.setdefault(one, i)
+        if i % 2 == 0:
+            asked.add(one)
+    expected = {
+        (smallest[a], smallest[b]): len(a & b) / len(a | b)
+        for a, b in itertools.permutations(filter(None, smallest), 2)
+        if a in asked and len(a & b) * 5 >= len(a | b) * 4
+    }
+    assert {(r.query, r.doc_id): r.likeness for r in found} == expected and len(found) == len(expected)
+    assert (2, 3) in expected and len(expected) > 50
+    assert spot_signatures.similar(prints.limit(0), F.lit(True)).collect() == []
+
+
 def test_arc_versions_convert_and_read_back(spark, tmp_path):
     body = lambda text: b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + text
     big, tricky = b"x" * 1200, b"a\r\n\r\nWARC/1.0\r\n\r\nfiledesc: " + "é\n".encode()
