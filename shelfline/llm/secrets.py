@@ -30,16 +30,15 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
     the two words before it and the one after it say.
     """
     word = lambda i: F.lower(F.coalesce(F.get("words", i), F.lit("")))
-    long_words = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
-    near = F.concat_ws(" ", word(F.col("at") - 2), word(F.col("at") - 1), word(F.col("at") + 1), F.expr("substring_index(lower(word), lower(candidate), 1)"))
+    # Each long word takes its neighbours along, so that no row carries the whole text.
+    spot = lambda w, i: F.struct(i.alias("at"), w.alias("word"), F.concat_ws(" ", word(i - 2), word(i - 1), word(i + 1)).alias("around"))
+    long_words = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, spot(w, i))), lambda found: found.isNotNull())
     found = (
         docs.where("text IS NOT NULL")
         .select("doc_id", path.alias("path"), F.split("text", r"[ \t-\r]+").alias("words"))
-        .withColumn("at", F.explode(long_words))
-        .withColumn("word", F.get("words", F.col("at")))
-        .withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0))
-        .where("candidate <> ''")
-        .select("doc_id", "at", "path", "word", "candidate", near.alias("near"))
+        .select("doc_id", "path", F.inline(long_words))
+        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
+        .withColumn("near", F.concat_ws(" ", "around", F.expr("substring_index(lower(word), lower(candidate), 1)")))
     )
     length = F.length("candidate")
     rest = F.length(F.regexp_replace(F.lower("candidate"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))

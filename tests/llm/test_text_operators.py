@@ -256,6 +256,14 @@ def test_similar_signature_sets_are_all_found(spark):
     assert spot_signatures.similar(prints.limit(0), F.lit(True)).collect() == []
 
 
+def test_every_candidate_of_a_word_is_found(spark):
+    first, second = "a1B2" * 5, "c3D4" * 6
+    docs = spark.createDataFrame([(1, f'set token {{"id":"{first}","key":"{second}"}} now'), (2, "plain words"), (3, None)], "doc_id long, text string")
+    found = secrets.candidates(docs, F.lit("src/a")).orderBy("length").collect()
+    assert [(r.doc_id, r.at, r.candidate) for r in found] == [(1, 2, first), (1, 2, second)]
+    assert all(r.secret_near == 1 and r.assigned == 1 for r in found)
+
+
 def test_arc_versions_convert_and_read_back(spark, tmp_path):
     body = lambda text: b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + text
     big, tricky = b"x" * 1200, b"a\r\n\r\nWARC/1.0\r\n\r\nfiledesc: " + "é\n".encode()
