@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,187 +9,153 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shelfline.llm.common import Words, find, stored
+from shelfline.llm.common import KeyFilter, Words, find, written
 
-# Symbols are numbered; these two stand for the end of a text (and what comes before its
-# start) and for every word too rare to be a symbol of its own.
-END, RARE = 0, 1
-# A context is up to two symbols, packed with the next one into 63 bits.
-BITS = 21
-NONE = (1 << BITS) - 1
-END_KEY = np.uint64(0)
+# Words have even keys, and runs of two or three words odd ones.  The end of a text is a
+# word too, and also stands before its start.
+END_KEY, ONE = np.uint64(0), np.uint64(1)
 TEXTS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Limits of the tree; each share is of all training tokens, and so bounds a table.
-
-    symbol_share   words at least this common are symbols (at most 1 / share of them)
-    common_share   words at least this common are scored without a join
-    context_share  contexts at least this common are considered
-    next_share     a symbol's own count after a context is kept from this share on
-    divergence     bits that a context must save over its shorter one to be retained
-    smoothing      weight, in tokens, of the shorter context's distribution
+    """Limits of the tree; only common_share depends on the corpus, and it changes no result.
+
+    least         contexts, and words after them, count from this many occurrences on
+    divergence    bits that a context must save over its shorter one to be retained
+    smoothing     weight, in tokens, of the shorter context's distribution
+    common_share  entries at least this common, as a share of all tokens, are looked up without a join
     """
 
-    symbol_share: float = 2e-4
-    common_share: float = 5e-6
-    context_share: float = 1e-5
-    next_share: float = 5e-7
+    least: int = 2
     divergence: float = 20.0
     smoothing: float = 50.0
+    common_share: float = 1e-6
 
 
 @dataclass
 class Tree:
-    """The fitted model; its size is bounded by the shares in Settings.
+    """The fitted model.
 
-    keys, counts        common words (sorted keys) and how often they occur in training
-    symbols             the symbol number of each of them
-    root                probability of each symbol without context
-    known, known_p      context and next symbol (sorted), and its smoothed probability
-    contexts, backoff   retained contexts (sorted), and the weight of the shorter one
+    ``entries`` has a row per word and per run of words that the tree knows: ``key``, ``n``
+    (occurrences in training) and ``extra``.  A text's log10 probability is its unigram one
+    plus ``extra`` of all its words, pairs and triples.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
+    entries: DataFrame
     tokens: int
     distinct: int
-    root: np.ndarray
-    known: np.ndarray
-    known_p: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the add-one unigram probability."""
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-    def log_p(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each packed gram's last symbol after its longest retained context."""
-        p = self.root[grams & NONE]
-        if not len(self.contexts):
-            return np.log10(p)
-        one_symbol = grams | (NONE << 2 * BITS)
-        for packed, asked in ((one_symbol, True), (grams, grams != one_symbol)):
-            at, retained = find(self.contexts, packed >> BITS)
-            p = np.where(retained & asked, p * self.backoff[at], p)
-            at, counted = find(self.known, packed)
-            p = np.where(counted, self.known_p[at], p)
-        return np.log10(p)
-
-
-def texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+
+
+def texts(docs: DataFrame, *others: str) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), *others)
+
+
+def joined(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of runs of words, from those of the run without its last and without its first word."""
+    key = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + last
+    key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return key ^ (key >> np.uint64(32)) | ONE
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A few texts at a time: keys of all their tokens, an end after each text, and the place after it."""
+    """A few texts at a time: per token the keys of it and of the pair and triple it ends, and where texts start.
+
+    Each text is followed by an end.  Its first token ends no triple, which ONE stands for.
+    """
     for batch in batches:
         for portion in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             words = Words(portion.column("text").to_pylist())
             ends = words.before(words.text_end)
-            yield portion, np.insert(words.key, ends, END_KEY), ends + np.arange(1, len(ends) + 1)
+            word = np.insert(words.key & ~ONE, ends, END_KEY)
+            starts = np.append(0, ends[:-1] + np.arange(1, len(ends)))
+            pair = joined(np.append(END_KEY, word[:-1]), word)
+            triple = joined(np.append(ONE, pair[:-1]), pair)
+            triple[starts] = ONE
+            yield portion, np.stack([word, pair, triple], 1), starts
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every distinct token of these texts."""
+def is_word(key: str) -> Column:
+    return F.col(key).bitwiseAND(F.lit(1)) == 0
+
+
+def token_counts(docs: DataFrame, least: int) -> DataFrame:
+    """``key`` and ``n`` of every distinct token, and of every pair that occurs often enough."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, _ in portions(batches):
-            found, n = np.unique(keys, return_counts=True)
+            found, n = np.unique(keys[:, :2], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return texts(docs).mapInArrow(each, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = texts(docs).mapInArrow(each, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.where(is_word("key") | (F.col("n") >= least))
+
 
+def continuations(docs: DataFrame, pairs: KeyFilter, least: int) -> DataFrame:
+    """Pairs and triples that occur often enough: ``context``, ``last`` (the run without its first word), ``key``, ``n``.
 
-def grams(keys: np.ndarray, ends: np.ndarray, tree_keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Each token's symbol packed with the two before it in its text."""
-    at, common = find(tree_keys, keys)
-    s = np.where(common, symbols[at], RARE) if len(tree_keys) else np.full(len(keys), RARE)
-    one = np.concatenate([[END], s[:-1]])
-    two = np.concatenate([[END, END], s[:-2]])[: len(s)]
-    starts = np.concatenate([[0], ends[:-1]])
-    two[starts] = END
-    return (two << 2 * BITS) | (one << BITS) | s
+    A triple can't occur more often than the two pairs in it, so most rare ones stay behind.
+    """
 
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, _ in portions(batches):
+            word, pair, triple = keys.T
+            often = pairs.holds(pair)
+            two = np.flatnonzero(often)
+            three = np.flatnonzero(often & np.append(False, often[:-1]) & (triple != ONE))
+            key, at, n = np.unique(np.append(pair[two], triple[three]), return_index=True, return_counts=True)
+            context = np.append(np.append(END_KEY, word[:-1])[two], pair[three - 1])[at]
+            last = np.append(word[two], pair[three])[at]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in (context, last, key)), pa.array(n)], ["context", "last", "key", "n"])
 
-def fit(training: DataFrame, settings: Settings = Settings()) -> tuple[Tree, DataFrame]:
-    """Learn the tree from all training texts; also returns the counts of all tokens.
+    rows = texts(docs).mapInArrow(each, "context long, last long, key long, n long")
+    return rows.groupBy("key").agg(F.max("context").alias("context"), F.max("last").alias("last"), F.sum("n").alias("n")).where(F.col("n") >= least)
 
-    Counts are summed by Spark.  The driver receives only words, contexts and next
-    symbols above their shares, whose numbers are bounded whatever the input.
+
+def grow(runs: DataFrame, shorter: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Retain the contexts of these runs that predict better than their shorter ones.
+
+    ``shorter`` has ``key``, ``n`` and ``p`` of all runs one word shorter, where p is the
+    probability of the last word.  Returns the same of these runs, and the tree's entries.
     """
-    counts = stored(token_counts(training))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = F.col("key") == F.lit(int(END_KEY))
-    common = counts.where(ends | (F.col("n") >= F.lit(tokens * settings.common_share))).toPandas()
-    order = np.argsort(common["key"].to_numpy(np.int64).view(np.uint64))
-    keys = common["key"].to_numpy(np.int64).view(np.uint64)[order]
-    n = common["n"].to_numpy(np.int64)[order]
-    own = (n >= tokens * settings.symbol_share) & (keys != END_KEY)
-    symbols = np.where(own, np.cumsum(own) + RARE, RARE)
-    symbols[keys == END_KEY] = END
-    size = int(own.sum()) + RARE + 1
-
-    # The root is the add-one unigram model; rare words share what symbols leave.
-    root = np.zeros(size)
-    named = symbols != RARE
-    root[symbols[named]] = (n[named] + 1) / (tokens + distinct + 1)
-    root[RARE] = 1 - root.sum()
-    if not tokens:
-        root[:] = 1.0
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own, ends in portions(batches):
-            found = grams(own, ends, keys, symbols)
-            found, times = np.unique(np.concatenate([found, found | (NONE << 2 * BITS)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["gram", "n"])
-
-    after = (
-        texts(training)
-        .mapInArrow(count_grams, "gram long, n long")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(F.shiftright("gram", BITS).alias("context"))
-        .agg(
-            F.sum("n").alias("total"),
-            F.collect_list(F.when(F.col("n") >= F.lit(tokens * settings.next_share), F.struct("gram", "n"))).alias("next"),
+    runs = runs.join(shorter.select(F.col("key").alias("last"), F.col("p").alias("before")), "last")
+    totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
+    # What a context leaves to its shorter one: smoothing, and words too rare after it.
+    rest = F.col("total") - F.col("counted") + F.lit(settings.smoothing)
+    contexts = runs.groupBy("context").agg(F.sum("n").alias("counted")).join(totals, "context").select("context", "total", rest.alias("rest"))
+    size = F.col("total") + F.lit(settings.smoothing)
+    gain = (F.col("n") / F.col("before") + F.col("rest")) / size
+    saved = F.sum(F.col("n") * F.log2(gain))
+    retained = runs.join(contexts, "context").groupBy("context").agg(saved.alias("saved"), F.max("total").alias("total"), F.max("rest").alias("rest"))
+    retained = written(retained.where(F.col("saved") >= settings.divergence).drop("saved"))
+    grown = written(
+        runs.join(retained, "context", "left").select(
+            "key",
+            "n",
+            F.coalesce(F.col("before") * gain, "before").alias("p"),
+            F.log10(gain * size / F.col("rest")).alias("extra"),
         )
-        .where(F.col("total") >= F.lit(tokens * settings.context_share))
     )
-    tree = Tree(keys, n, symbols, tokens, distinct, root, *([np.zeros(0, np.int64), np.zeros(0)] * 2))
-    return grow(tree, after.collect(), settings), counts
-
-
-def grow(tree: Tree, after: list, settings: Settings) -> Tree:
-    """Retain the contexts that predict better than their shorter ones, shortest first."""
-    known: dict[int, float] = {}
-    backoff: dict[int, float] = {}
-
-    def sorted_arrays(found: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        order = sorted(found)
-        return np.array(order, np.int64), np.array([found[k] for k in order], np.float64)
-
-    for one_symbol in (True, False):
-        grown = []
-        for context, total, following in after:
-            if (context >> BITS == NONE) != one_symbol or not following:
-                continue
-            packed, n = np.array(following, np.int64).T
-            shorter = 10.0 ** tree.log_p(packed | (NONE << 2 * BITS)) if not one_symbol else tree.root[packed & NONE]
-            weight = (total - n.sum() + settings.smoothing) / (total + settings.smoothing)
-            p = n / (total + settings.smoothing) + weight * shorter
-            if (n * np.log2(p / shorter)).sum() >= settings.divergence:
-                grown.append((context, weight, packed, p))
-        for context, weight, packed, p in grown:
-            backoff[context] = weight
-            known.update(zip(packed.tolist(), p.tolist()))
-        tree.known, tree.known_p = sorted_arrays(known)
-        tree.contexts, tree.backoff = sorted_arrays(backoff)
-    return tree
+    entries = retained.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10(F.col("rest") / size).alias("extra"))
+    return grown.select("key", "n", "p"), entries.unionByName(grown.where("extra IS NOT NULL").select("key", "n", "extra"))
+
+
+def fit(training: DataFrame, settings: Settings = Settings()) -> Tree:
+    """Learn the tree from all training texts.
+
+    Every word is a symbol, and every context of one or two words is tried.  Counts,
+    contexts and the tree itself are stored tables that grow with the corpus.
+    """
+    counts = written(token_counts(training, settings.least))
+    words = counts.where(is_word("key"))
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    runs = written(continuations(training, KeyFilter(counts.where(~is_word("key")), "key"), settings.least))
+    unigrams = words.withColumn("p", (F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
+    pairs, after_one = grow(runs.where(is_word("context")), unigrams, settings)
+    _, after_two = grow(runs.where(~is_word("context")), pairs, settings)
+    # Each word of a text is the context of one token, so a context's entry is that of its words.
+    entries = words.withColumn("extra", F.lit(0.0)).unionByName(after_one).unionByName(after_two)
+    return Tree(written(entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("extra").alias("extra"))), tokens, distinct)
 
 
 def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
@@ -202,67 +167,77 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
     regard to the case of A-Z.  A NULL text counts as empty: one end token.  Rows are
     scored one by one, so rows that share a doc_id, or have none, each get their own
     result.  With nothing to learn from, every token has the same probability.
+
+    The most common entries, whose number is bounded, are looked up in the scan; all
+    others with a join.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    tree, counts = fit(docs.where(~F.col("held_out")), settings)
-    model = docs.sparkSession.sparkContext.broadcast(tree)
-    rare_base = math.log10(tree.root[RARE])
+    tree = fit(docs.where(~F.col("held_out")), settings)
+    is_common = F.col("n") >= F.lit(tree.tokens * settings.common_share)
+    common = tree.entries.where(is_common).toPandas()
+    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    model = docs.sparkSession.sparkContext.broadcast((keys[order], common["n"].to_numpy(np.int64)[order], common["extra"].to_numpy(np.float64)[order]))
+    others = tree.entries.where(~is_common)
+    wanted = KeyFilter(others, "key", bits=28)
+    nothing = np.log10(tree.tokens + tree.distinct + 1)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = model.value
-        base, is_symbol = t.base(t.counts), t.symbols != RARE
-        for batch, keys, ends in portions(batches):
-            starts = np.concatenate([[0], ends[:-1]])
-            packed, back = np.unique(grams(keys, ends, t.keys, t.symbols), return_inverse=True)
-            tree_p = t.log_p(packed)[back]
-            at, common = find(t.keys, keys)
-            unigram = np.where(common, base[at], 0.0) if len(base) else np.zeros(len(keys))
-            symbol = common & is_symbol[at] if len(base) else common
-            # A rare word's probability is that of "some rare word" times its share of them.
-            spelled = np.where(symbol, 0.0, unigram - rare_base)
-            other = ~common
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(other.astype(np.int32), starts))]).astype(np.int32)),
-                pa.array(keys[other].view(np.int64)),
-            )
+        common_keys, n, extra = model.value
+        # One more place at the end, for keys that are not common.
+        known = np.append((common_keys & ONE) == 0, False)
+        base, extra = np.where(known, np.log10(np.append(n, 0) + 1), 0.0), np.append(extra, 0.0)
+        for batch, keys, starts in portions(batches):
+            distinct, back = np.unique(keys, return_inverse=True)
+            at, found = find(common_keys, distinct)
+            at = np.where(found, at, len(common_keys))
+            asked = (~found & wanted.holds(distinct))[back].reshape(keys.shape)
+            each_text = lambda values: np.add.reduceat(values[at][back].reshape(keys.shape).sum(axis=1), starts)
+            n_tokens = np.diff(starts, append=len(keys))
+            unigram = each_text(base) - n_tokens * nothing
+            lists = np.append(0, np.cumsum(np.add.reduceat(asked.sum(axis=1), starts))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("held_out"),
-                    pa.array(ends - starts),
-                    pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(unigram, starts)),
-                    pa.array(np.add.reduceat(tree_p + spelled, starts)),
-                    lists,
+                    pa.array(n_tokens),
+                    pa.array(each_text(known.astype(np.int64))),
+                    pa.array(unigram),
+                    pa.array(unigram + each_text(extra)),
+                    pa.ListArray.from_arrays(pa.array(lists), pa.array(keys[asked].view(np.int64))),
                 ],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"],
             )
 
     shape = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, others array<long>"
-    scored = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), "held_out").mapInArrow(each, shape)
-    return add_others(scored, counts, tree)
+    return add_others(texts(docs, "held_out").mapInArrow(each, shape), others, tree.tokens)
 
 
-def add_others(scored: DataFrame, counts: DataFrame, tree: Tree) -> DataFrame:
-    """Add the words that are not common: look their counts up with a join on the word.
+def add_others(scored: DataFrame, entries: DataFrame, tokens: int) -> DataFrame:
+    """Add the entries that are not common: look them up with a join on the key.
 
-    A row per document goes along with its words, under a key of its own, to carry what
-    is known already; common words never take part, so no key of the join is hot.
+    A row per document goes along with its keys, under a key of its own, to carry what
+    is known already; common entries never take part, so no key of the join is hot.
     """
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    carried = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-    first = lambda c: F.when(F.col("place") == 0, F.col(c)).alias(c)
-    words = scored.select("row", *carried, F.posexplode(F.concat(F.array("row"), "others")).alias("place", "key")).select("row", "place", "key", *map(first, carried))
-    looked_up = words.join(counts, "key", "left")
-    is_word = F.col("place") > 0
-    p = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tree.tokens + tree.distinct + 1))
-    added = F.sum(F.when(is_word, F.log10(p)).otherwise(0.0))
-    return looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("held_out").alias("held_out"),
-        F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.sum((is_word & F.col("n").isNotNull()).cast("int"))).cast("long").alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.max("base_score") + added).alias("base_score"),
-        (F.max("score") + added).alias("score"),
-    ).drop("row")
+    carried = F.struct("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")
+    keys = scored.select("row", carried.alias("known"), F.posexplode(F.concat(F.array("row"), "others")).alias("place", "key"))
+    keys = keys.select("row", "key", F.when(F.col("place") == 0, F.col("known")).alias("known"))
+    found = F.col("known").isNull() & F.col("n").isNotNull()
+    word = found & is_word("key")
+    base = F.sum(F.when(word, F.log10(F.col("n") + 1)).otherwise(0.0))
+    extra = F.sum(F.when(found, F.col("extra")).otherwise(0.0))
+    return (
+        keys.join(entries, "key", "left")
+        .groupBy("row")
+        .agg(
+            F.max("known.doc_id").alias("doc_id"),
+            F.max("known.held_out").alias("held_out"),
+            F.max("known.n_tokens").alias("n_tokens"),
+            (F.max("known.n_known") + F.sum(word.cast("int"))).cast("long").alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.max("known.base_score") + base).alias("base_score"),
+            (F.max("known.score") + base + extra).alias("score"),
+        )
+        .drop("row")
+    )

@@ -172,13 +172,51 @@ def test_suffix_tree_base_counts_and_gain(spark, sf001):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_suffix_tree_probabilities_add_up(spark):
-    texts = [(i, " ".join(random.Random(i).choices(["a", "b", "c", "d"], [8, 4, 2, 1], k=200))) for i in range(40)]
-    tree, _ = suffix_tree.fit(spark.createDataFrame(texts, "doc_id long, text string"), suffix_tree.Settings(divergence=0.1))
-    assert len(tree.contexts)
-    symbols = np.arange(len(tree.root))
-    for context in [0, *tree.contexts.tolist()]:
-        assert (10 ** tree.log_p(context << suffix_tree.BITS | symbols)).sum() == pytest.approx(1)
+def by_hand_tree(texts, settings):
+    """Probability of a token after up to two others, the retained contexts, and all known tokens."""
+    counts, after = collections.Counter(), collections.defaultdict(collections.Counter)
+    for text in texts:
+        own = [None, *text.split(), None]
+        counts.update(own[1:])
+        for i, token in enumerate(own[1:], 1):
+            after[own[i - 1],][token] += 1
+            if i > 1:
+                after[own[i - 2], own[i - 1]][token] += 1
+    size = sum(counts.values()) + len(counts) + 1
+    retained = set()
+
+    def inside(token, context):
+        n = after[context][token]
+        left = sum(m for m in after[context].values() if m < settings.least) + settings.smoothing
+        return (n * (n >= settings.least) + left * p(token, context[1:])) / (after[context].total() + settings.smoothing)
+
+    def p(token, context):
+        if not context:
+            return (counts[token] + 1) / size
+        return inside(token, context) if context in retained else p(token, context[1:])
+
+    for context in sorted(after, key=len):
+        often = {t: n for t, n in after[context].items() if n >= settings.least}
+        if after[context].total() >= settings.least and often and sum(n * math.log2(inside(t, context) / p(t, context[1:])) for t, n in often.items()) >= settings.divergence:
+            retained.add(context)
+    return p, retained, counts
+
+
+def test_suffix_tree_learns_contexts_of_rare_words_and_probabilities_add_up(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(["a", "b", "c", "d"], [8, 4, 2, 1], k=200)) + " kilo lima mike" * (i % 40 == 0) + [" oscar papa romeo", " sierra papa tango"][i % 2] * (i % 5 == 0) for i in range(300)]
+    settings = suffix_tree.Settings()
+    p, retained, counts = by_hand_tree(texts, settings)
+    assert ("kilo",) in retained and any(len(context) == 2 for context in retained)
+    for context in retained:
+        assert sum(p(t, context) for t in [*counts, "unseen"]) == pytest.approx(1)
+    asked = ["", "kilo lima mike", "a unseen b", "lima mike kilo lima", "sierra papa romeo", *texts[:3]]
+    docs = spark.createDataFrame(list(enumerate([*texts, *asked])), "doc_id long, text string")
+    for settings in (settings, suffix_tree.Settings(common_share=1.0)):
+        found = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 300, settings).collect()}
+        for i, text in enumerate(asked, 300):
+            own = [None, *text.split(), None]
+            assert found[i] == pytest.approx(sum(math.log10(p(t, tuple(own[max(k - 1, 0) : k + 1]))) for k, t in enumerate(own[1:])))
 
 
 def test_reworded_benchmark_items_are_found_only_with_consistent_values(spark):
