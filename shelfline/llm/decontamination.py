@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, functions as F
 from shelfline.llm.common import KeyFilter, Runs, Words, find, stored
 
 WINDOW = 10
-SHORTEST_ITEM = 5
+# Items of fewer words are found word for word only.
+SHORTEST_TEMPLATE = 5
+# Texts are read with placeholders for numbers and units, for names as well, and word for word.
+PLAIN, NAMES, EXACT = READINGS = range(3)
 TEXTS_AT_ONCE = 500
 # Punctuation and symbols are left out before words are compared.
 MARKS = b".,;:!?()[]{}\"'#$%&*|<>=~^_"
@@ -26,15 +29,17 @@ NUMBER = re.compile(r"[+-]?\d[\d/-]*(st|nd|rd|th)?")
 TYPES = {"number": "<number>", "unit": "<unit>", "name": "<name>"}
 
 
-def canonical(word: bytes, names: bool) -> str:
+def canonical(word: bytes, reading: int) -> str:
     """A word as it stands in a template: in lower case, or the placeholder of its type."""
     text = word.decode("utf-8", "replace")
     lower = text.lower()
+    if reading == EXACT:
+        return lower
     if lower in NUMBER_WORDS or NUMBER.fullmatch(lower):
         return TYPES["number"]
     if lower in UNIT_WORDS:
         return TYPES["unit"]
-    if names and text.isalpha() and text.istitle():
+    if reading == NAMES and text.isalpha() and text.istitle():
         return TYPES["name"]
     return lower
 
@@ -46,7 +51,7 @@ def keys_of(words: list[str]) -> np.ndarray:
 
 
 ONE = np.uint64(1)
-FIXED = sorted(zip((Words([w.encode() for w in NUMBER_WORDS + UNIT_WORDS]).key & ~ONE).tolist(), keys_of([canonical(w.encode(), False) for w in NUMBER_WORDS + UNIT_WORDS]).tolist()))
+FIXED = sorted(zip((Words([w.encode() for w in NUMBER_WORDS + UNIT_WORDS]).key & ~ONE).tolist(), keys_of([canonical(w.encode(), PLAIN) for w in NUMBER_WORDS + UNIT_WORDS]).tolist()))
 FIXED_WORDS, FIXED_KEYS = np.array(FIXED, np.uint64).T
 NAME_KEY = keys_of([TYPES["name"]])[0]
 LETTERS = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -55,24 +60,24 @@ IS_CAPITAL = IS_LETTER & (np.arange(256) <= ord("Z"))
 
 
 class Templates:
-    """Canonical keys of all words of some texts, in two readings.
+    """Canonical keys of all words of some texts, in three readings.
 
     Capitalised words are words in the first, so that a passage is found in any case, and
-    names in the second.  Words of plain letters are handled all at once; the others go
+    names in the second.  The third has no placeholders.  Words of plain letters are handled all at once; the others go
     through ``canonical`` once each and are remembered, up to a bounded number.
     """
 
     def __init__(self, most: int = 500_000):
-        self.known: dict[int, tuple[int, int]] = {}
+        self.known: dict[int, tuple[int, int, int]] = {}
         self.most = most
 
-    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count = lambda marked: np.diff(np.append(0, np.cumsum(marked))[np.stack([words.start, words.end])], axis=0)[0]
         capitals, letters = count(IS_CAPITAL[words.data]), count(IS_LETTER[words.data])
         title = (capitals == 1) & IS_CAPITAL[words.data[words.start]]
-        plain = words.key & ~ONE
-        at, fixed = find(FIXED_WORDS, plain)
-        plain = np.where(fixed, FIXED_KEYS[at], plain)
+        exact = words.key & ~ONE
+        at, fixed = find(FIXED_WORDS, exact)
+        plain = np.where(fixed, FIXED_KEYS[at], exact)
         names = np.where(title & ~fixed, NAME_KEY, plain)
         hard = np.flatnonzero(letters < words.end - words.start)
         own = words.key[hard] ^ (capitals[hard] * 2 + title[hard]).astype(np.uint64)
@@ -82,19 +87,20 @@ class Templates:
         new = [i for i, key in enumerate(distinct.tolist()) if key not in self.known]
         if new:
             texts = [words.data[words.start[i] : words.end[i]].tobytes() for i in hard[place[new]]]
-            made = [keys_of([canonical(t, reading) for t in texts]).tolist() for reading in (False, True)]
+            made = [keys_of([canonical(t, reading) for t in texts]).tolist() for reading in READINGS]
             self.known.update(zip(distinct[new].tolist(), zip(*made)))
         if len(hard):
-            plain[hard], names[hard] = np.array([self.known[key] for key in distinct.tolist()], np.uint64)[back].T
-        return plain, names
+            plain[hard], names[hard], exact[hard] = np.array([self.known[key] for key in distinct.tolist()], np.uint64)[back].T
+        return plain, names, exact
 
 
-def find_windows(table: DataFrame, id_column: str, sizes: list[int], own_size: int | None = None, wanted: KeyFilter | None = None) -> DataFrame:
+def find_windows(table: DataFrame, id_column: str, sizes: list[int], shortest: int, own_size: int | None = None, wanted: KeyFilter | None = None) -> DataFrame:
     """Template windows of the texts of a table.
 
-    A window counts if at least half of it is words.  With ``wanted``, only windows whose
+    A window with placeholders counts if at least half of it is words.  With ``wanted``, only windows whose
     key may be in it are returned.  With ``own_size``, each text has windows of that size
-    only, or one of all its words if it has fewer.
+    only, or one of all its words if it has fewer.  Windows of fewer than ``shortest``
+    words have no placeholders.
     """
     shape = "id long, at long, size int, key long, template string, slots array<string>"
     columns = [field.split()[0] for field in shape.split(", ")]
@@ -104,17 +110,17 @@ def find_windows(table: DataFrame, id_column: str, sizes: list[int], own_size: i
         ends = words.before(words.text_end)
         lengths = np.diff(ends, prepend=0)
         text = np.repeat(np.arange(len(ids)), lengths)
-        for names, keys in enumerate(templates.read(words)):
+        for reading, keys in enumerate(templates.read(words)):
             run, typed = Runs(keys), np.append(0, np.cumsum(keys & ONE))
-            for size in sizes:
+            for size in sizes if reading == EXACT else [s for s in sizes if s >= shortest]:
                 start = np.arange(max(len(keys) - size + 1, 0))
                 use = (text[start] == text[start + size - 1]) & ((typed[start + size] - typed[start]) * 2 <= size)
                 if own_size:
                     use &= np.minimum(lengths, own_size)[text[start]] == size
-                key = run(start, start + size) ^ np.uint64(2 * size + names)
+                key = run(start, start + size) ^ np.uint64(len(READINGS) * size + reading)
                 for i in np.flatnonzero(use & wanted.holds(key) if wanted else use).tolist():
                     own = [words.data[words.start[j] : words.end[j]].tobytes() for j in range(i, i + size)]
-                    template = [canonical(w, bool(names)) for w in own]
+                    template = [canonical(w, reading) for w in own]
                     slots = [w.decode("utf-8", "replace").lower() for w, t in zip(own, template) if t in TYPES.values()]
                     yield ids[text[i]], i - int(ends[text[i]] - lengths[text[i]]), size, int(key[i].view(np.int64)), " ".join(template), slots
 
@@ -133,20 +139,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     """Find which documents contain which benchmark items, and how much of them.
 
     Texts are compared in windows of ``window`` words in which numbers, units and names
-    are placeholders (items with fewer words: the whole item; under five words: never).
-    Windows match if their words are equal and, over all windows of one copy, each value
-    of the item is replaced by one value; a copy with a verbatim window always counts.  Returns ``doc_id``, ``item_id``, ``windows`` (distinct windows of
+    are placeholders (items with fewer words: the whole item).  Windows match if their
+    words are equal and, over all windows of one copy, each value of the item is replaced
+    by one value; a copy with a verbatim window always counts.  Windows that are mostly
+    numbers and units, and items under five words, say too little as templates and match
+    word for word only.  Returns ``doc_id``, ``item_id``, ``windows`` (distinct windows of
     the item found) and ``share`` of the item's windows, one row per matching pair.
 
     Rows without an id, NULL and empty texts match nothing; repeated rows count once.
 
     Only windows that pass a key filter of fixed size leave the scan of the documents.
     """
-    possible = list(range(min(SHORTEST_ITEM, window), window + 1))
-    items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", possible, own_size=window).distinct())
+    shortest = min(SHORTEST_TEMPLATE, window)
+    items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", list(range(1, window + 1)), shortest, own_size=window).distinct())
     sizes = [r["size"] for r in items.select("size").distinct().collect()]
     wanted = KeyFilter(items, "key")
-    found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, wanted=wanted)
+    found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, shortest, wanted=wanted)
     own = items.select("key", "template", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     # Windows that stand equally far apart in both texts belong to one copy of the item.
     values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))

@@ -228,10 +228,18 @@ def test_reworded_benchmark_items_are_found_only_with_consistent_values(spark):
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, item)], "doc_id long, text string")
     bench = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (None, item), (10, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.share for r in decontamination.contaminated(docs, bench).collect()}
-    assert set(found) == {(0, 7), (1, 7), (2, 7)}
-    assert found[0, 7] == found[1, 7] == 1
+    assert set(found) == {(0, 7), (1, 7), (2, 7), (7, 10)}
+    assert found[0, 7] == found[1, 7] == found[7, 10] == 1
     kept = decontamination.clean(docs, bench).collect()
-    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [3, 4, 5, 6, 7] and len(kept) == 6
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [3, 4, 5, 6] and len(kept) == 5
+
+
+def test_short_items_and_number_series_are_found_word_for_word(spark):
+    series = "3 9 27 81 243 729 2187 6561 19683 59049 177147 what"
+    bench = spark.createDataFrame([(1, series), (2, "Name Élan's capital"), (3, "7 + 5")], "item_id long, text string")
+    texts = [f"next comes {series} now", series.replace("9 ", "8 "), "please name élan's CAPITAL today", "name the capital", "so 7 + 5 is", "so 7 + 6 is"]
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 1, 1), (2, 2, 1), (4, 3, 1)}
 
 
 def test_quality_separates_held_out_documents(spark, sf001):
