@@ -1,4 +1,4 @@
-"""Removing lines that occur earlier in a corpus, word for word or with one word changed."""
+"""Removing lines that occur earlier in a corpus, word for word or with one word in ten changed."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from shelfline.llm.common import KeyFilter, Runs, Words, stored, written
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
+# Lines cut into pieces of this many words have more pieces than edits, so one stays whole.
+PIECE = 6
 WHOLE = -1
 # Told apart from lines' keys by these.
 PREFIX, SUFFIX, FIRST = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA5A3564E27F8862B, 0xC2B2AE3D27D4EB4F))
@@ -99,14 +101,86 @@ def _with_first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([first.view(np.int64), several]))], ["key"])
 
 
+def edits_within(a: list[bytes], b: list[bytes], most: int) -> bool:
+    """Whether at most so many words changed, added or left out turn one line into the other."""
+    # How far into a each diagonal (place in b less place in a) gets with the edits so far.
+    reached: dict[int, int] = {}
+    for edits in range(most + 1):
+        further = {}
+        for d in range(-edits, edits + 1):
+            i = max(reached.get(d, -2) + 1, reached.get(d + 1, -2) + 1, reached.get(d - 1, -2)) if edits else 0
+            i = min(i, len(a), len(b) - d)
+            if i < 0 or i + d < 0:
+                continue
+            while i < len(a) and i + d < len(b) and a[i] == b[i + d]:
+                i += 1
+            further[d] = i
+        if further.get(len(b) - len(a), -1) >= len(a):
+            return True
+        reached = further
+    return False
+
+
+def reworded_lines(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """``doc_id`` and ``at`` of lines of 20 words or more that repeat an earlier one with one word in ten edited.
+
+    Of two such lines, one piece of the one stands unchanged in the other, moved by no
+    more words than there are edits.  Lines that share one are compared word by word.
+    """
+
+    def windows(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Line, place in it and key of every run of PIECE words in lines that are the first of their kind."""
+        line = np.flatnonzero((lines.size >= 2 * EDITABLE_WORDS) & wanted.holds(lines.firsts(ids)))
+        n = lines.size[line] - PIECE + 1
+        start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        line = np.repeat(line, n)
+        first = lines.start[line] + start
+        return line, start, lines.run(first, first + PIECE)
+
+    def pieces(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        _, start, key = windows(lines, ids)
+        return (key[start % PIECE == 0],)
+
+    cut = KeyFilter(scan(docs, "key long", pieces), "key", bits=28)
+
+    def sent(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        line, start, key = windows(lines, ids)
+        use = np.flatnonzero((start % PIECE == 0) | cut.holds(key))
+        line = line[use]
+        return key[use], ids[lines.doc[line]], lines.at[line], lines.size[line], start[use]
+
+    rows = written(scan(docs, "key long, doc_id long, at long, size long, start long", sent))
+    rows = KeyFilter(rows.groupBy("key").count().where("count > 1"), "key", bits=28).keep(rows, "key")
+    one, other = rows.where(F.col("start") % PIECE == 0).alias("a"), rows.alias("b")
+    places = [F.struct(f"{side}.doc_id", f"{side}.at") for side in "ab"]
+    most = F.floor(F.least("a.size", "b.size") / EDITABLE_WORDS)
+    close = (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (F.abs(F.col("a.start") - F.col("b.start")) <= most)
+    pairs = one.join(other, (F.col("a.key") == F.col("b.key")) & (places[0] != places[1]) & close)
+    pairs = written(pairs.select(F.least(*places).alias("earlier"), F.greatest(*places).alias("later")).distinct())
+    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
+    own = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    lines = written(asked.join(own, F.col("place.doc_id") == F.col("id")).select("place", F.get(F.split("text", "\n"), F.col("place.at").cast("int")).cast("binary").alias("line")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = [[(line or b"").lower().split() for line in batch.column(c).to_pylist()] for c in ("a", "b")]
+            near = [edits_within(a, b, min(len(a), len(b)) // EDITABLE_WORDS) for a, b in zip(*both)]
+            yield batch.select(["doc_id", "at"]).filter(pa.array(near, pa.bool_()))
+
+    first, second = (lines.select(F.col("place").alias(place), F.col("line").alias(name)) for place, name in (("earlier", "a"), ("later", "b")))
+    both = pairs.join(first, "earlier").join(second, "later").select("later.doc_id", "later.at", "a", "b")
+    return both.mapInArrow(compare, "doc_id long, at long")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``at`` (from 0) of every line that an earlier line makes superfluous.
 
     Lines stand in order of doc_id, then place.  A line is superfluous if an earlier one
-    has the same words, or, from ten words on, if one word was changed, added or left out.
-    A-Z count as a-z, white space does not matter, and lines without words never count.
+    has the same words, or the same but for one word changed, added or left out for every
+    full ten words of the shorter line.  A-Z count as a-z, white space does not matter,
+    and lines without words never count.
 
-    Every line is sent out whole and without each of its words.  Two lines are within one
+    Lines with several edits are found by reworded_lines.  For all others, every line is sent out whole and without each of its words.  Two lines are within one
     word of each other exactly if they meet with the same word's place left out of both,
     or with one of them whole.  Lines that share no half with another can't be, so they
     aren't sent: a key filter of fixed size, built from all lines, tells which.
@@ -143,7 +217,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("key", "cut", F.when(F.col("cut") == WHOLE, F.col("any")).otherwise(F.least("earliest", "whole")).alias("limit"))
     )
-    return rows.join(stored(limits), ["key", "cut"]).where(place > F.col("limit")).select("doc_id", "at").distinct()
+    return rows.join(stored(limits), ["key", "cut"]).where(place > F.col("limit")).select("doc_id", "at").unionByName(reworded_lines(docs, wanted)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

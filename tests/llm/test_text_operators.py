@@ -123,23 +123,42 @@ def test_schedule_places_three_quarters_of_a_source_in_its_strong_half(spark):
 
 
 def superfluous(rows):
-    """Line places that have an equal line before them, or one within one word from ten words on."""
+    """Line places that have an equal line before them, or one within one edit for every ten words."""
     lines = [(i, at, line.encode().lower().split()) for i, text in sorted(rows) for at, line in enumerate(text.split("\n"))]
     lines = [(i, at, w) for i, at, w in lines if w]
 
     def near(a, b):
-        if a == b:
-            return True
-        if min(len(a), len(b)) < 10 or abs(len(a) - len(b)) > 1:
-            return False
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) == 1
-        short, long = sorted((a, b), key=len)
-        return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+        most = min(len(a), len(b)) // 10
+        if a == b or abs(len(a) - len(b)) > most:
+            return a == b
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+            if min(row) > most:
+                return False
+        return row[-1] <= most
 
     return {(i, at) for k, (i, at, w) in enumerate(lines) if any(near(w, v) for _, _, v in lines[:k])}
 
 
+def test_long_lines_may_differ_in_one_word_of_ten(spark):
+    draw, texts = random.Random(5), []
+    for size in (20, 29, 30, 49, 93):
+        base = [f"w{draw.randrange(500)}" for _ in range(size)]
+        texts.append(" ".join(base))
+        for edits in (2, size // 10, size // 10, size // 10 + 1):
+            line = list(base)
+            for at in sorted(draw.sample(range(size), edits), reverse=True):
+                line[at : at + 1] = draw.choice([["x"], [], [line[at], "y"]])
+            texts.append(" ".join(line))
+    expected = superfluous(enumerate(texts))
+    assert 10 < len(expected) < 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r["at"]) for r in repeated_lines.repeated_lines(docs).collect()} == expected
+
+
 def test_repeated_lines_match_comparison_of_all_lines(docs, spark):
     base = [f"w{i}" for i in range(11)]
     edits = [base[:k] + ["x"] + base[k + 1 :] for k in (0, 5, 10)] + [base[:k] + base[k + 1 :] for k in (0, 10)] + [base[:6] + ["y"] + base[6:], base[:2] + ["p", "q"] + base[4:], ["w0"] * 12, ["w0"] * 13]
