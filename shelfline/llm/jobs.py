@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfline.llm import decontamination, mixing, quality, repeated_lines, simhash, spot_signatures, suffix_tree
+from shelfline.llm import decontamination, mixing, quality, repeated_lines, simhash, spot_signatures, suffix_tree, token_files
+from shelfline.llm.common import written
+from shelfline.session import shared_dir
 
 # Sources of weight 5 lead the first half of a training run, the others the second.
 CURRICULUM = {
@@ -67,3 +72,17 @@ def rate_quality(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Spot-signature fingerprints of every document and of an edited copy, compared."""
     return spot_signatures.compare_with_edits(table(spark, root, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, root: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents to binary files, and report what these hold.
+
+    tokenizer: path of a JSON file of the tokenizers library on the driver; if not given,
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    folder = f"{shared_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+    token_files.write(table(spark, root, "documents"), folder, model, end_id)
+    found = token_files.read(spark, folder).select("task", "file", "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return token_files.with_starts(written(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
