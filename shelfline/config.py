@@ -61,6 +61,11 @@ DEFAULT = RunConfig()
 AS_OF_SETTING = "spark.shelfline.as_of"
 
 
+def dated(as_of: dt.date) -> RunConfig:
+    """The default settings as of another run date, with tables stamped at its midnight."""
+    return replace(DEFAULT, as_of=as_of, run_ts=dt.datetime.combine(as_of, dt.time(), UTC))
+
+
 def session_config(spark: SparkSession) -> RunConfig:
     """The settings for jobs of this session: the defaults, as of the date in ``spark.shelfline.as_of``.
 
@@ -69,5 +74,4 @@ def session_config(spark: SparkSession) -> RunConfig:
     day = spark.conf.get(AS_OF_SETTING, None)
     if not day:
         return DEFAULT
-    as_of = dt.date.fromisoformat(day)
-    return replace(DEFAULT, as_of=as_of, run_ts=dt.datetime.combine(as_of, dt.time(), UTC))
+    return dated(dt.date.fromisoformat(day))

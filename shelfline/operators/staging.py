@@ -16,19 +16,28 @@ from shelfline.config import DEFAULT, RunConfig
 from shelfline.functions import rules as R
 
 
+def in_period(cfg: RunConfig = DEFAULT) -> F.Column:
+    """Whether a sale is inside [start_date, as_of).
+
+    The raw timestamp is compared with literals, so the filter reaches the Parquet scan.
+    """
+    ts = F.col("transaction_timestamp")
+    return (ts >= F.lit(cfg.start_ts)) & (ts < F.lit(cfg.end_ts))
+
+
 def stage_sales(raw: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Valid sales inside [start_date, as_of) with calendar, time-of-day and revenue fields.
+    """Valid sales of the reporting period with calendar, time-of-day and revenue fields."""
+    return enrich_sales(raw.where(in_period(cfg)))
+
 
-    The period filter compares the raw timestamp with literals so that it reaches
-    the Parquet scan as a pushed filter.
+def enrich_sales(raw: DataFrame) -> DataFrame:
+    """Valid sales of any date with the fields of staged sales.
+
+    Loads that add to what earlier runs stored keep these, and apply the period of a run
+    when they read: a later run date then brings in sales that an earlier one left out.
     """
     ts = F.col("transaction_timestamp")
-    kept = raw.where(
-        (ts >= F.lit(cfg.start_ts))
-        & (ts < F.lit(cfg.end_ts))
-        & (F.col("quantity") > 0)
-        & (F.col("total_amount") > 0)
-    )
+    kept = raw.where(ts.isNotNull() & (F.col("quantity") > 0) & (F.col("total_amount") > 0))
     dow = F.dayofweek(ts).cast("bigint")
     hour = F.hour(ts).cast("bigint")
     discount = F.col("discount_amount")

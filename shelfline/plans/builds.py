@@ -8,12 +8,13 @@ readers keep seeing the previous complete build, and a rerun commits anew.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.config import dated
 from shelfline.operators import marts as M
 from shelfline.operators import operations as O
 from shelfline.plans import checks as C
@@ -22,37 +23,25 @@ from shelfline.plans.layers import Layers
 from shelfline.sources import storage
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_stores", "dim_date")
-# Independent tables written at the same time.
-PARALLEL_WRITES = 4
 FACT_LAYOUTS = {"fct_sales": P.FACT_SALES, "fct_inventory": P.FACT_INVENTORY, "fct_web_events": P.FACT_WEB}
 
 
-def _write_all(w: Layers, root: str, run_id: str, tables: dict[str, tuple[DataFrame, P.Layout]]) -> list[tuple[str, str, int]]:
-    """Write independent tables as concurrent Spark jobs (one driver thread each),
-    so that small writes share the cluster instead of queueing behind each other."""
-    with ThreadPoolExecutor(max_workers=min(len(tables), PARALLEL_WRITES)) as pool:
-        futures = {
-            name: pool.submit(P.write_table, df, root, name, run_id, w.cfg, layout) for name, (df, layout) in tables.items()
-        }
-        return [(name, *future.result()) for name, future in futures.items()]
-
-
-def _write_warehouse(w: Layers, root: str, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
+def _write_warehouse(w: Layers, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
     """Write dimensions and facts of one run.
 
     Facts and marts use the dimensions as written, so every key they hold is there even
     if a raw master changes meanwhile.  Facts are read back for the marts so their joins
     are computed once.
     """
-    entries = _write_all(w, root, run_id, {name: (getattr(w, name), P.PLAIN) for name in DIMENSIONS})
-    for name, path, _ in entries:
+    entries = P.write_layer(w, "warehouse", run_id, {name: (getattr(w, name), P.PLAIN) for name in DIMENSIONS})
+    for name, (_, path, _) in zip(DIMENSIONS, entries):
         setattr(w, name, P.read_version(w.spark, path, getattr(w, name).schema))
-    facts = _write_all(w, root, run_id, {name: (getattr(w, name), layout) for name, layout in FACT_LAYOUTS.items()})
-    written = {name: P.read_version(w.spark, path, getattr(w, name).schema) for name, path, _ in facts}
+    facts = P.write_layer(w, "warehouse", run_id, {name: (getattr(w, name), layout) for name, layout in FACT_LAYOUTS.items()})
+    written = {name: P.read_version(w.spark, path, getattr(w, name).schema) for name, (_, path, _) in zip(FACT_LAYOUTS, facts)}
     return entries + facts, written
 
 
-def _write_marts(w: Layers, root: str, run_id: str, facts: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
+def _write_marts(w: Layers, run_id: str, facts: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     sales, web, inventory = facts["fct_sales"], facts["fct_web_events"], facts["fct_inventory"]
     profile = M.customer_purchase_profile(w.dim_customers, sales, w.cfg)
     marts = {
@@ -69,7 +58,7 @@ def _write_marts(w: Layers, root: str, run_id: str, facts: dict[str, DataFrame])
             P.PLAIN,
         ),
     }
-    return _write_all(w, root, run_id, marts)
+    return P.write_layer(w, "marts", run_id, marts)
 
 
 def _publish_staging(w: Layers) -> list[str]:
@@ -85,15 +74,51 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     Returns the manifest (table_name, row_count) of the eleven written tables.
     """
     w = Layers(spark, root)
-    target = f"{w.output_root}/warehouse"
     _publish_staging(w)
     run_id = storage.new_run_id()
-    entries, facts = _write_warehouse(w, target, run_id)
-    entries += _write_marts(w, target, run_id, facts)
-    storage.commit(spark, target, entries, run_id)
+    entries, _ = _build(w, run_id)
     return P.manifest(spark, entries)
 
 
+def _build(w: Layers, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
+    """Write and commit the eleven tables; returns their entries and the facts as written."""
+    entries, facts = _write_warehouse(w, run_id)
+    entries += _write_marts(w, run_id, facts)
+    storage.commit(w.spark, w.output_root, entries, run_id)
+    return entries, facts
+
+
+def build_environment(spark: SparkSession, root: str, environment: str, run_date: dt.date) -> DataFrame:
+    """Build and check one environment's warehouse as of a run date.
+
+    Writes the eleven tables, then runs all 36 assertions on the raw tables and on what was
+    written, and returns what the environment then holds of this run: a row for each table,
+    with its rows counted anew.  Other environments aren't touched.
+    """
+    w = Layers(spark, root, dated(run_date), environment)
+    run_id = storage.new_run_id()
+    _, facts = _build(w, run_id)
+    checks = C.all_checks(w, facts["fct_sales"])
+    C.run_suite(spark, w, checks, run_id)
+    check_names = {C.result_table(check.name): check.name for check in checks}
+    tables = [r.table_name.split("/") for r in storage.of_run(spark, w.output_root, run_id).collect()]
+    names = spark.createDataFrame([(layer, name, check_names.get(name, name)) for layer, name in tables], "layer string, folder string, table_name string")
+    counts = storage.count_rows(spark, w.output_root, run_id).withColumnRenamed("table_name", "folder")
+    return names.join(counts, ["layer", "folder"], "left").select(
+        F.lit(environment).alias("environment"),
+        "layer",
+        "table_name",
+        F.lit(run_date).alias("run_date"),
+        F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
+    )
+
+
+def environment_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Production as of 2025-01-01 and, after it, development as of a month earlier."""
+    production = build_environment(spark, root, "prod", dt.date(2025, 1, 1))
+    return production.unionByName(build_environment(spark, root, "dev", dt.date(2024, 12, 1)))
+
+
 def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish the seven staging results as session views and report their row counts.
 
@@ -112,10 +137,9 @@ def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild dimensions and facts together so that fact keys match dimension keys."""
     w = Layers(spark, root)
-    target = f"{w.output_root}/warehouse"
     run_id = storage.new_run_id()
-    entries, _ = _write_warehouse(w, target, run_id)
-    storage.commit(spark, target, entries, run_id)
+    entries, _ = _write_warehouse(w, run_id)
+    storage.commit(spark, w.output_root, entries, run_id)
     return P.manifest(spark, entries)
 
 
@@ -127,13 +151,12 @@ def marts_refresh(spark: SparkSession, root: str) -> DataFrame:
     once for this run, outside the committed tables.
     """
     w = Layers(spark, root)
-    target = f"{w.output_root}/warehouse"
     run_id = storage.new_run_id()
-    path, _ = P.write_table(w.fct_sales, f"{w.output_root}/intermediate", "fct_sales", run_id, w.cfg)
+    path, _ = P.write_table(w.fct_sales, w.output_root, "intermediate/fct_sales", run_id, w.cfg)
     sales = P.read_version(spark, path, w.fct_sales.schema)
     facts = {"fct_sales": sales, "fct_web_events": w.stg_web_events, "fct_inventory": w.fct_inventory}
-    entries = _write_marts(w, target, run_id, facts)
-    storage.commit(spark, target, entries, run_id)
+    entries = _write_marts(w, run_id, facts)
+    storage.commit(spark, w.output_root, entries, run_id)
     return P.manifest(spark, entries)
 
 

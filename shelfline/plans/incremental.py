@@ -7,6 +7,9 @@ date partitions it touches (old rows of those dates plus the batch's rows) and
 then commits, in one log append, the new partition locations together with a
 record that the batch is applied.  Untouched partitions are never rewritten.
 
+Valid sales of any date are stored; the reporting period of a run only decides which
+date partitions it reads.
+
 Re-applying a batch is harmless: rows are tagged with their batch, and a batch's
 own earlier rows are replaced rather than added.  That is also how rows recorded
 later on an applied date get in: each batch is logged with its number of raw rows,
@@ -85,7 +88,8 @@ def load_incrementally(spark: SparkSession, w: Layers, root: str, batches_per_wr
     pending = sorted((k for k, rows in arrived.items() if applied.get(k) != rows), key=lambda k: (k == NULL_BATCH, k))
     if pending:
         _apply(spark, w, root, raw, schema, pending, arrived, current, batches_per_write)
-    paths = [current[d] for d in sorted(current)]
+    start, end = w.cfg.start_date.isoformat(), w.cfg.end_date.isoformat()
+    paths = [current[d] for d in sorted(current) if start <= d < end]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -111,10 +115,10 @@ def _apply(
         w.dim_products.select("product_id", "product_key", "is_current").checkpoint(),
     )
     def fact_of(rows: DataFrame) -> DataFrame:
-        return FT.fact_sales(S.stage_sales(rows, w.cfg), *dims)
+        return FT.fact_sales(S.enrich_sales(rows), *dims)
 
     touched: dict[str, list[str]] = {}
-    pairs = S.stage_sales(_group_rows(raw, pending), w.cfg).select(F.to_date("created_at").alias("b"), "transaction_date").distinct()
+    pairs = S.enrich_sales(_group_rows(raw, pending)).select(F.to_date("created_at").alias("b"), "transaction_date").distinct()
     for r in pairs.collect():
         touched.setdefault(_batch_key(r.b), []).append(r.transaction_date.isoformat())
     for start in range(0, len(pending), batches_per_write):

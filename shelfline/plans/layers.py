@@ -16,8 +16,8 @@ from shelfline.sources.readers import scan_source
 
 # Version of the stored layout (tables, histories, stream state).  A change that makes
 # earlier stored output unreadable bumps it, so new runs start from a clean folder.
-LAYOUT_VERSION = 1
-# Session setting that keeps the tables of, say, a trial run apart from production.
+LAYOUT_VERSION = 2
+# Session setting that names the environment of jobs that aren't given one.
 NAMESPACE_SETTING = "spark.shelfline.namespace"
 
 RAW_TABLES = (
@@ -39,10 +39,11 @@ class Layers:
     optimises together with whatever reads it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
+    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None, environment: str | None = None):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.cfg = cfg or session_config(spark)
+        self.environment = environment or self.spark.conf.get(NAMESPACE_SETTING, "prod")
 
     def raw(self, name: str) -> DataFrame:
         return scan_source(self.spark, self.root, name)
@@ -53,11 +54,10 @@ class Layers:
     @property
     def output_root(self) -> str:
         """Where jobs over this input write: a folder of the shared directory
-        named after the namespace and the input folder, so neither trial runs and
-        production nor different inputs ever mix."""
-        namespace = self.spark.conf.get(NAMESPACE_SETTING, "prod")
+        named after the environment and the input folder, so neither trial runs and
+        production nor different inputs ever mix.  Each layer of tables has a folder in it."""
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        return f"{shared_dir(self.spark)}/shelfline/v{LAYOUT_VERSION}/{namespace}/{tag}"
+        return f"{shared_dir(self.spark)}/shelfline/v{LAYOUT_VERSION}/{self.environment}/{tag}"
 
     # staging
     @cached_property

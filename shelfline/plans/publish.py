@@ -1,16 +1,27 @@
-"""Writing warehouse tables as committed versions, stamped with the run time."""
+"""Writing warehouse tables as committed versions, stamped with the run time.
+
+A table is named ``layer/table`` and lies in that folder of its environment.  Every attempt
+to write one is recorded in the environment's build log.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import RunConfig
+from shelfline.plans.layers import Layers
 from shelfline.sources import storage
 
 STAMP = "refreshed_at"
+# Independent tables written at the same time.
+PARALLEL_WRITES = 4
+BUILD_LOG = "run_id string, layer string, table_name string, run_date date, started_at timestamp, seconds double, row_count long, error string"
 
 
 @dataclass(frozen=True)
@@ -40,13 +51,13 @@ PLAIN = Layout()
 
 
 def write_table(
-    df: DataFrame, root: str, name: str, run_id: str, cfg: RunConfig, layout: Layout = PLAIN
+    df: DataFrame, root: str, name: str, run_id: str, cfg: RunConfig | None, layout: Layout = PLAIN
 ) -> tuple[str, int]:
-    """Write one complete, stamped version of a table; returns (path, row_count).
+    """Write one complete version of a table, stamped if ``cfg`` is given; returns (path, row_count).
 
     Nothing becomes visible to ``read_committed`` until ``storage.commit``.
     """
-    stamped = df.withColumn(STAMP, F.lit(cfg.run_ts))
+    stamped = df.withColumn(STAMP, F.lit(cfg.run_ts)) if cfg else df
     if layout.order_by:
         stamped = stamped.orderBy(*layout.order_columns())
     return storage.write_version(
@@ -60,6 +71,36 @@ def write_table(
     )
 
 
+def write_layer(
+    w: Layers, layer: str, run_id: str, tables: dict[str, tuple[DataFrame, Layout]], stamped: bool = True
+) -> list[tuple[str, str, int]]:
+    """Write independent tables of one layer; returns (layer/table, path, row_count) of each.
+
+    They run as concurrent Spark jobs (one driver thread each), so that small writes share
+    the cluster instead of queueing behind each other.  The build log gets each table's
+    build time and row count or its error.  The first error is raised once all have ended.
+    """
+
+    def build(name: str, df: DataFrame, layout: Layout) -> tuple[tuple | None, tuple, Exception | None]:
+        started, clock = dt.datetime.now(dt.timezone.utc), time.monotonic()
+        entry = error = None
+        try:
+            entry = (f"{layer}/{name}", *write_table(df, w.output_root, f"{layer}/{name}", run_id, w.cfg if stamped else None, layout))
+        except Exception as e:
+            error = e
+        rows, message = (entry[2] if entry else None), (str(error) if error else None)
+        return entry, (run_id, layer, name, w.cfg.as_of, started, time.monotonic() - clock, rows, message), error
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        ended = list(pool.map(build, tables, *zip(*tables.values())))
+    log = w.spark.createDataFrame([record for _, record, _ in ended], BUILD_LOG)
+    log.coalesce(1).write.mode("append").parquet(f"{w.output_root}/build_log")
+    for _, _, error in ended:
+        if error:
+            raise error
+    return [entry for entry, _, _ in ended]
+
+
 def read_version(spark: SparkSession, path: str, schema, layout: Layout = PLAIN) -> DataFrame:
     """Read a written version back with its known schema and column order (stamp dropped)."""
     df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -79,6 +120,7 @@ def publish(
 
 
 def manifest(spark: SparkSession, entries: list[tuple[str, str, int]], name_col: str = "table_name") -> DataFrame:
+    """What was written, without the layers in the names."""
     return spark.createDataFrame(
-        [(name, count) for name, _, count in entries], f"{name_col} string, row_count bigint"
+        [(name.rpartition("/")[2], count) for name, _, count in entries], f"{name_col} string, row_count bigint"
     )

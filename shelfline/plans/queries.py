@@ -22,10 +22,6 @@ def _layers(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Lay
     return Layers(spark, root, cfg)
 
 
-def _warehouse(w: Layers) -> str:
-    return f"{w.output_root}/warehouse"
-
-
 # --- staging -------------------------------------------------------------------------
 
 def stage_sales_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -80,19 +76,19 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact, written partitioned by transaction_date and clustered by store and customer."""
     w = _layers(spark, root)
-    return P.publish(spark, w.fct_sales, _warehouse(w), "fct_sales", w.cfg, P.FACT_SALES)
+    return P.publish(spark, w.fct_sales, w.output_root, "warehouse/fct_sales", w.cfg, P.FACT_SALES)
 
 
 def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The inventory fact, written range-clustered by store and stock status."""
     w = _layers(spark, root)
-    return P.publish(spark, w.fct_inventory, _warehouse(w), "fct_inventory", w.cfg, P.FACT_INVENTORY)
+    return P.publish(spark, w.fct_inventory, w.output_root, "warehouse/fct_inventory", w.cfg, P.FACT_INVENTORY)
 
 
 def fct_web_events(spark: SparkSession, root: str) -> DataFrame:
     """The web events fact, written partitioned by event_date and clustered by session and type."""
     w = _layers(spark, root)
-    return P.publish(spark, w.fct_web_events, _warehouse(w), "fct_web_events", w.cfg, P.FACT_WEB)
+    return P.publish(spark, w.fct_web_events, w.output_root, "warehouse/fct_web_events", w.cfg, P.FACT_WEB)
 
 
 # --- marts -----------------------------------------------------------------------------
@@ -100,7 +96,7 @@ def fct_web_events(spark: SparkSession, root: str) -> DataFrame:
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily store sales mart, written as a table ordered by date (newest first) and store."""
     w = _layers(spark, root)
-    return P.publish(spark, M.daily_sales_summary(w.fct_sales), _warehouse(w), "daily_sales_summary", w.cfg, P.DAILY_SALES)
+    return P.publish(spark, M.daily_sales_summary(w.fct_sales), w.output_root, "marts/daily_sales_summary", w.cfg, P.DAILY_SALES)
 
 
 def daily_sales_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +123,7 @@ def customer_analytics(spark: SparkSession, root: str) -> DataFrame:
     """The stored customer mart, written as a full replacement stamped with the run time."""
     w = _layers(spark, root)
     mart = M.customer_analytics(M.customer_purchase_profile(w.dim_customers, w.fct_sales, w.cfg), w.cfg)
-    return P.publish(spark, mart, _warehouse(w), "customer_analytics", w.cfg)
+    return P.publish(spark, mart, w.output_root, "marts/customer_analytics", w.cfg)
 
 
 def trailing_sales_30d(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +143,7 @@ def inventory_performance(spark: SparkSession, root: str) -> DataFrame:
     """The stored inventory mart, written as a full replacement stamped with the run time."""
     w = _layers(spark, root)
     mart = M.inventory_performance(_inventory_health(w))
-    return P.publish(spark, mart, _warehouse(w), "inventory_performance", w.cfg)
+    return P.publish(spark, mart, w.output_root, "marts/inventory_performance", w.cfg)
 
 
 def _campaign_attribution(w: Layers) -> DataFrame:
@@ -164,7 +160,7 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     """The stored campaign mart, written as a full replacement stamped with the run time."""
     w = _layers(spark, root)
     mart = M.campaign_performance(_campaign_attribution(w))
-    return P.publish(spark, mart, _warehouse(w), "campaign_performance", w.cfg)
+    return P.publish(spark, mart, w.output_root, "marts/campaign_performance", w.cfg)
 
 
 def campaign_performance_by_campaign(spark: SparkSession, root: str) -> DataFrame:

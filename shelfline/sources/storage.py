@@ -76,6 +76,22 @@ def latest_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int
     return {r.table_name: (r.path, r.row_count) for r in rows}
 
 
+def of_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The commit-log rows of one run."""
+    return read_log(spark, root).where(F.col("run_id") == run_id)
+
+
+def count_rows(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Count the rows that tables named ``layer/table`` hold of one run: layer, table_name, row_count.
+
+    One scan without columns covers all tables, and empty ones have no row.
+    """
+    paths = [r.path for r in of_run(spark, root, run_id).collect()]
+    files = spark.read.schema(StructType([])).option("recursiveFileLookup", True).parquet(*paths)
+    part = lambda i: F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/([^/]+)/run=", i)
+    return files.groupBy(part(1).alias("layer"), part(2).alias("table_name")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def latest_entry(spark: SparkSession, root: str, table_name: str):
     """The newest commit-log row of one table, or None."""
     log = read_log(spark, root)

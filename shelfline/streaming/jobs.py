@@ -1,7 +1,6 @@
 """Streaming jobs: daily store sales, daily web traffic and sales validation.
 
-Raw files are read with Spark's file stream source, one file per micro-batch,
-so arrival order is file order.  Progress (source offsets and aggregation state)
+Raw files are read with Spark's file stream source.  Progress (source offsets and aggregation state)
 lives in a checkpoint folder under the session's shared folder, so a restart
 resumes where the previous run stopped.  Each job runs until the available input
 is processed (``availableNow``) and returns the maintained result.
@@ -9,6 +8,9 @@ is processed (``availableNow``) and returns the maintained result.
 No watermark is set: late rows must never be dropped, and the state kept is
 bounded by the result itself (one entry per day and store; per day and session
 for traffic, the minimum an exact distinct count needs).
+
+A stream reads each file once, so it keeps sales of all dates, and the reporting period
+is applied to its result: a run as of a later date then shows what earlier ones left out.
 """
 
 from __future__ import annotations
@@ -42,10 +44,10 @@ def _run(query_df: DataFrame, mode: str, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def daily_store_sales_stream(source: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Running lines, items and net revenue per (transaction_date, store_id) of valid sales."""
+def daily_store_sales_stream(source: DataFrame) -> DataFrame:
+    """Running lines, items and net revenue per (transaction_date, store_id) of valid sales of any date."""
     return (
-        S.stage_sales(source, cfg)
+        S.enrich_sales(source)
         .groupBy("transaction_date", "store_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -60,9 +62,11 @@ def stream_daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
     w = Layers(spark, root)
     out = f"{w.output_root}/streams/daily_store_sales"
     sink = EpochSink(spark, f"{out}/sink")
-    agg = daily_store_sales_stream(read_stream(spark, root, "sales_transactions"), w.cfg)
+    agg = daily_store_sales_stream(read_stream(spark, root, "sales_transactions"))
     _run(agg, "update", lambda df, epoch: sink.write(epoch, {"daily_store_sales": df}), f"{out}/checkpoint")
-    return latest_per_key(sink.read("daily_store_sales", agg.schema), ["transaction_date", "store_id"])
+    day = F.col("transaction_date")
+    in_period = (day >= F.lit(w.cfg.start_date)) & (day < F.lit(w.cfg.end_date))
+    return latest_per_key(sink.read("daily_store_sales", agg.schema).where(in_period), ["transaction_date", "store_id"])
 
 
 def session_day_stream(source: DataFrame) -> DataFrame:
@@ -109,23 +113,20 @@ def reject_reason(cfg: RunConfig = DEFAULT) -> F.Column:
 
 
 def stream_sales_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Route every incoming sale: valid rows to the staged table, the rest to quarantine."""
+    """Route every incoming sale: valid rows to the staged table, the rest to quarantine.
+
+    Whether a sale is inside the reporting period depends on the run date, so that reason
+    is found when the tables are read; staged rows outside the period have it too.
+    """
     w = Layers(spark, root)
     out = f"{w.output_root}/streams/sales_validation"
     sink = EpochSink(spark, f"{out}/sink")
-    source = read_stream(spark, root, "sales_transactions")
-    tagged = source.withColumn("reject_reason", reject_reason(w.cfg))
+    schema = RAW_SCHEMAS["sales_transactions"]
 
     def route(batch: DataFrame, epoch: int) -> None:
-        raw_cols = RAW_SCHEMAS["sales_transactions"].fieldNames()
-        accepted = S.stage_sales(batch.where(F.col("reject_reason").isNull()).select(*raw_cols), w.cfg)
-        rejected = batch.where(F.col("reject_reason").isNotNull())
-        sink.write(epoch, {"staged_sales": accepted, "quarantine": rejected})
-
-    _run(tagged, "append", route, f"{out}/checkpoint")
-    staged_schema = S.stage_sales(spark.createDataFrame([], RAW_SCHEMAS["sales_transactions"]), w.cfg).schema
-    accepted = sink.read("staged_sales", staged_schema).select(
-        "transaction_id", "created_at", F.lit(None).cast("string").alias("reject_reason")
-    )
-    rejected = sink.read("quarantine", tagged.schema).select("transaction_id", "created_at", "reject_reason")
-    return accepted.unionByName(rejected)
+        valid = F.col("transaction_timestamp").isNotNull() & (F.col("quantity") > 0) & (F.col("total_amount") > 0)
+        sink.write(epoch, {"staged_sales": S.enrich_sales(batch), "quarantine": batch.where(~F.coalesce(valid, F.lit(False)))})
+
+    _run(read_stream(spark, root, "sales_transactions"), "append", route, f"{out}/checkpoint")
+    routed = sink.read("staged_sales", schema).unionByName(sink.read("quarantine", schema))
+    return routed.select("transaction_id", "created_at", reject_reason(w.cfg).alias("reject_reason"))

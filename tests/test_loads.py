@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from shelfline.config import dated
 from shelfline.operators import staging as S
 from shelfline.plans import incremental
 from shelfline.plans.layers import Layers
@@ -163,3 +164,24 @@ def test_traffic_stream_counts_late_and_null_time_events_across_restarts(spark):
     result = run()
     batch = M.daily_web_traffic(S.stage_web_events(spark.createDataFrame(first + second, schema)))
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_a_later_run_date_brings_in_what_an_earlier_run_left_out(spark):
+    """Both loads and the validation, as of two dates, equal what a full build gives then."""
+    root = tempfile.mkdtemp(prefix="shelfline-dates-")
+    undated = list(sale("n", t(1), t(1)))
+    undated[9] = None
+    made_up_tables(spark, root, [*SALES, tuple(undated)])
+    try:
+        for day in ("2024-03-03", "2024-03-05", "2024-03-02"):
+            spark.conf.set("spark.shelfline.as_of", day)
+            staged = Layers(spark, root, dated(dt.date.fromisoformat(day))).stg_sales
+            ids = sorted(r.transaction_id for r in staged.collect())
+            loaded = {r.transaction_date: r.row_count for r in incremental.incremental_sales_load(spark, root).collect()}
+            assert loaded == {r.transaction_date: r["count"] for r in staged.groupBy("transaction_date").count().collect()}
+            assert sum(r.lines for r in streams.stream_daily_store_sales(spark, root).collect()) == len(ids)
+            reasons = streams.stream_sales_validation(spark, root).collect()
+            assert sorted(r.transaction_id for r in reasons if r.reject_reason is None) == ids and len(reasons) == 9
+            assert {r.transaction_id: r.reject_reason for r in reasons}["n"] == "missing_timestamp"
+    finally:
+        spark.conf.unset("spark.shelfline.as_of")

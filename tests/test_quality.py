@@ -61,7 +61,7 @@ def test_every_check_has_its_own_stored_table(spark, tiny):
     checks = [Q.check_not_null("not_null:t.id", df, "id"), Q.check_range("range:t.n", df, "n", lower=0), Q.check_unique("unique:t.id", df, "id")]
     counts = {r.check_name: r.failures for r in run_suite(spark, w, checks).collect()}
     assert counts == {"not_null:t.id": 1, "range:t.n": 0, "unique:t.id": 0}
-    stored = {name: storage.read_committed(spark, f"{w.output_root}/test_results", result_table(name)) for name in counts}
+    stored = {name: storage.read_committed(spark, w.output_root, f"test_results/{result_table(name)}") for name in counts}
     assert [tuple(r) for r in stored["not_null:t.id"].collect()] == [(None, 2)]
     assert stored["range:t.n"].columns == ["id", "n"] and stored["range:t.n"].isEmpty()
     assert stored["unique:t.id"].columns == ["id", "count"] and stored["unique:t.id"].isEmpty()
