@@ -159,12 +159,10 @@ def customer_purchase_profile(dim_customers: DataFrame, fct_sales: DataFrame, cf
     )
 
 
-def rfm_labels(cfg: RunConfig = DEFAULT) -> list[Column]:
-    """rfm_segment, value_tier and activity_level from recency R, frequency F, value V."""
-    r, f, v = F.col("days_since_last_purchase"), F.col("total_transactions"), F.col("lifetime_value")
-    t = R.money(cfg.high_value_threshold)
-    segment = (
-        F.when((r <= 30) & (f >= 10) & (v >= t), "Champions")
+def rfm_segment(r: Column, f: Column, v: Column, cfg: RunConfig = DEFAULT) -> Column:
+    """A customer's segment from recency in days, transactions and lifetime value."""
+    return (
+        F.when((r <= 30) & (f >= 10) & (v >= R.money(cfg.high_value_threshold)), "Champions")
         .when((r <= 30) & (f >= 5) & (v >= 5000), "Loyal Customers")
         .when((r <= 60) & (f >= 3), "Potential Loyalists")
         .when((r <= 30) & (f <= 2), "New Customers")
@@ -172,6 +170,12 @@ def rfm_labels(cfg: RunConfig = DEFAULT) -> list[Column]:
         .when(r > 120, "Lost")
         .otherwise("Others")
     )
+
+
+def rfm_labels(cfg: RunConfig = DEFAULT) -> list[Column]:
+    """rfm_segment, value_tier and activity_level from recency R, frequency F, value V."""
+    r, f, v = F.col("days_since_last_purchase"), F.col("total_transactions"), F.col("lifetime_value")
+    t = R.money(cfg.high_value_threshold)
     tier = (
         F.when(v >= t, "High Value")
         .when(v >= 5000, "Medium Value")
@@ -181,7 +185,7 @@ def rfm_labels(cfg: RunConfig = DEFAULT) -> list[Column]:
     activity = (
         F.when(r <= 7, "Highly Active").when(r <= 30, "Active").when(r <= 90, "Moderately Active").otherwise("Inactive")
     )
-    return [segment.alias("rfm_segment"), tier.alias("value_tier"), activity.alias("activity_level")]
+    return [rfm_segment(r, f, v, cfg).alias("rfm_segment"), tier.alias("value_tier"), activity.alias("activity_level")]
 
 
 def customer_rfm_segments(profile: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.config import RunConfig
 from shelfline.operators import analysis as A
 from shelfline.operators import approx as X
+from shelfline.operators import baskets as B
+from shelfline.operators import customers as C
 from shelfline.operators import marts as M
 from shelfline.operators import operations as O
+from shelfline.operators import supply as SU
+from shelfline.operators.forecast import store_demand_forecast as forecast
 from shelfline.plans import publish as P
 from shelfline.plans.layers import Layers
+from shelfline.session import shared_dir
 
 
 def _layers(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Layers:
@@ -269,6 +274,54 @@ def freshness_check(spark: SparkSession, root: str) -> DataFrame:
     return O.freshness(w.raw_tables(), w.cfg)
 
 
+# --- planning and customer behaviour ----------------------------------------------------------
+
+def store_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and actual units per store, category and day of the last two weeks of the period."""
+    w = _layers(spark, root)
+    shared_dir(spark)
+    return forecast(w.stg_sales, w.raw("products"), w.raw("stores"), w.cfg)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return B.products_bought_together(_layers(spark, root).stg_sales)
+
+
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return C.customer_segment_migration(w.raw("customers"), w.stg_sales, w.cfg)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return C.customer_cohort_retention(w.raw("customers"), w.stg_sales, w.cfg)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    positions = A.current_inventory_position(w.stg_inventory)
+    return SU.replenishment_plan(positions, M.trailing_sales(w.stg_sales, w.cfg), w.stg_supply_orders, w.raw("products"), w.cfg)
+
+
+def supplier_lead_time_reliability(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return SU.supplier_lead_time_reliability(w.raw("supply_orders"), w.raw("supply_deliveries"), w.cfg)
+
+
+def store_daily_basket_mix(spark: SparkSession, root: str) -> DataFrame:
+    return B.store_daily_basket_mix(_layers(spark, root).stg_sales)
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return B.abandoned_carts(w.raw("web_events"), w.raw("products"))
+
+
+def session_conversion_by_campaign_day(spark: SparkSession, root: str) -> DataFrame:
+    w = _layers(spark, root)
+    return B.session_conversion_by_campaign_day(w.raw("marketing_campaigns"), w.raw("web_events"))
+
+
 # --- summaries of the marts -------------------------------------------------------------------
 
 def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:

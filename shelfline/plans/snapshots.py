@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import history as H
 from shelfline.operators import staging as S
+from shelfline.operators.supply import monthly_gross_profit as monthly_profit
 from shelfline.plans import publish as P
 from shelfline.plans.layers import Layers
 from shelfline.sources import storage
@@ -102,6 +103,14 @@ def point_in_time_customer_sales(spark: SparkSession, root: str) -> DataFrame:
     return H.as_of_join(sales, history, "customer_id", "transaction_timestamp", ["customer_segment", "loyalty_tier"])
 
 
+def monthly_gross_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Gross profit per month and category, with each sale at the product cost valid at its time."""
+    w = Layers(spark, root)
+    history = H.scd2_replay(w.raw("product_loads"), "product_id", "created_at", PRODUCT_ATTRIBUTES)
+    history = P.publish(spark, history, f"{w.output_root}/history", "products_by_created_at", w.cfg)
+    return monthly_profit(H.as_of_join(w.stg_sales, history, "product_id", "transaction_timestamp", ["unit_cost"]), w.raw("products"))
+
+
 def snapshot_run(spark: SparkSession, root: str) -> DataFrame:
     """Bring both histories up to date and report their total and open row counts."""
     parts = []

@@ -98,6 +98,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("expected_delivery_date", DateType()),
         ("status", StringType()),
     ),
+    "supply_deliveries": _schema(("order_id", StringType()), ("delivered_date", DateType())),
     "web_events": _schema(
         ("session_id", StringType()),
         ("customer_id", StringType()),

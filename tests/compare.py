@@ -10,7 +10,7 @@ import duckdb
 
 from shelfline.plans.layers import RAW_TABLES
 
-EXTRA_TABLES = ("customer_loads", "product_loads")
+EXTRA_TABLES = ("customer_loads", "product_loads", "supply_deliveries")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
