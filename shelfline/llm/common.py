@@ -16,6 +16,8 @@ WORD = r"[^ \t-\r]+"
 
 # bitmap_construct_agg packs this many positions into each of its bitmaps.
 BITS_PER_BUCKET = 32768
+# A key filter has at least so many bits for each key, until it reaches its largest size.
+BITS_PER_KEY = 32
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -46,16 +48,16 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 
 
 class KeyFilter:
-    """A bitmap of fixed size that says which 64-bit keys may be in a set.
+    """A bitmap that says which 64-bit keys may be in a set.
 
     It never misses a key of the set.  It may let others pass, the more the fuller it
-    is, so an exact join has to follow.  Its size is ``2**bits / 8`` bytes (16 MB as set
-    here) however many keys there are, which makes it safe to send to every task.
+    is, so an exact join has to follow.  Its size follows the number of keys, up to
+    ``2**bits / 8`` bytes (32 MB as set here), which makes it safe to send to every task.
+    Call ``free`` once what uses it is written.
     """
 
-    def __init__(self, keys: DataFrame, column: str, bits: int = 27):
-        self.mask = (1 << bits) - 1
-        place = F.col(column).bitwiseAND(F.lit(self.mask)) + 1
+    def __init__(self, keys: DataFrame, column: str, bits: int = 28):
+        place = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
         rows = (
             keys.where(F.col(column).isNotNull())
             .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
@@ -66,8 +68,17 @@ class KeyFilter:
         for row in rows.toLocalIterator():
             start = (row["bucket"] - 1) * step
             packed[start : start + step] = np.frombuffer(row["bits"], np.uint8)
+        # A key's place is its lowest bits, so one half laid over the other has the same keys.
+        needed = int(np.bitwise_count(packed).sum()) * BITS_PER_KEY
+        while len(packed) > step and needed <= len(packed) * 4:
+            packed = packed[: len(packed) // 2] | packed[len(packed) // 2 :]
+        self.mask = len(packed) * 8 - 1
         self.packed = keys.sparkSession.sparkContext.broadcast(packed)
 
+    def free(self) -> None:
+        """Remove the bitmap from all machines; nothing may use the filter afterwards."""
+        self.packed.destroy()
+
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """For each key (uint64), whether it may be in the set."""
         place = keys & np.uint64(self.mask)

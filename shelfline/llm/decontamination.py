@@ -148,7 +148,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
     Rows without an id, NULL and empty texts match nothing; repeated rows count once.
 
-    Only windows that pass a key filter of fixed size leave the scan of the documents.
+    Only windows that pass a key filter leave the scan of the documents.
     """
     shortest = min(SHORTEST_TEMPLATE, window)
     items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", list(range(1, window + 1)), shortest, own_size=window).distinct())

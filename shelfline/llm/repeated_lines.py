@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
 from shelfline.llm.common import KeyFilter, Runs, Words, stored, written
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
 # Lines cut into pieces of this many words have more pieces than edits, so one stays whole.
-PIECE = 6
+PIECE = 5
 WHOLE = -1
 # Told apart from lines' keys by these.
 PREFIX, SUFFIX, FIRST = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA5A3564E27F8862B, 0xC2B2AE3D27D4EB4F))
@@ -89,7 +91,7 @@ def worth_comparing(docs: DataFrame) -> KeyFilter:
     several = F.when(F.col("least") < F.col("most"), F.col("key"))
     # The same arithmetic as Lines.firsts, done on rows of the aggregate in batches.
     firsts = met.select("key", "is_line", "least", several.alias("several")).mapInArrow(_with_first_keys, "key long")
-    return KeyFilter(firsts, "key", bits=28)
+    return KeyFilter(firsts, "key")
 
 
 def _with_first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +103,36 @@ def _with_first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([first.view(np.int64), several]))], ["key"])
 
 
+def place_keys(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Keys of places: a document and a line's number in it."""
+    key = (ids.view(np.uint64) * FIRST + at.astype(np.uint64)) * SUFFIX
+    return key ^ (key >> np.uint64(32))
+
+
+def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``place`` and ``line`` of the lines at these places, and perhaps of a few more, taken out of the texts in one scan."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(place_keys(*(c.to_numpy() for c in batch.columns)).view(np.int64))], ["key"])
+
+    asked = KeyFilter(places.select("place.doc_id", "place.at").mapInArrow(keys, "key long"), "key")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()):
+                at = np.arange(text.count(b"\n") + 1)
+                at = at[asked.holds(place_keys(np.full(len(at), doc_id), at))]
+                if len(at):
+                    lines = text.split(b"\n")
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc_id)), pa.array(at), pa.array([lines[i] for i in at], pa.binary())], ["doc_id", "at", "line"])
+
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    found = written(rows.mapInArrow(each, "doc_id long, at long, line binary").select(F.struct("doc_id", "at").alias("place"), "line"))
+    asked.free()
+    return found
+
+
 def edits_within(a: list[bytes], b: list[bytes], most: int) -> bool:
     """Whether at most so many words changed, added or left out turn one line into the other."""
     # How far into a each diagonal (place in b less place in a) gets with the edits so far.
@@ -121,11 +153,14 @@ def edits_within(a: list[bytes], b: list[bytes], most: int) -> bool:
     return False
 
 
-def reworded_lines(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
-    """``doc_id`` and ``at`` of lines of 20 words or more that repeat an earlier one with one word in ten edited.
+def lines_to_compare(docs: DataFrame, wanted: KeyFilter, known: DataFrame) -> DataFrame:
+    """Places, ``earlier`` and ``later``, of lines of 20 words or more that may differ in one word in ten.
 
     Of two such lines, one piece of the one stands unchanged in the other, moved by no
-    more words than there are edits.  Lines that share one are compared word by word.
+    more words than there are edits.  Any choice of one piece more than there can be edits
+    will do, so a line's rarest ones are taken: lines that only share a common phrase
+    don't meet.  ``known`` has the places of lines that are superfluous anyway; they only
+    meet later ones.
     """
 
     def windows(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -141,7 +176,7 @@ def reworded_lines(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
         _, start, key = windows(lines, ids)
         return (key[start % PIECE == 0],)
 
-    cut = KeyFilter(scan(docs, "key long", pieces), "key", bits=28)
+    cut = KeyFilter(scan(docs, "key long", pieces), "key")
 
     def sent(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         line, start, key = windows(lines, ids)
@@ -150,16 +185,33 @@ def reworded_lines(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
         return key[use], ids[lines.doc[line]], lines.at[line], lines.size[line], start[use]
 
     rows = written(scan(docs, "key long, doc_id long, at long, size long, start long", sent))
-    rows = KeyFilter(rows.groupBy("key").count().where("count > 1"), "key", bits=28).keep(rows, "key")
-    one, other = rows.where(F.col("start") % PIECE == 0).alias("a"), rows.alias("b")
-    places = [F.struct(f"{side}.doc_id", f"{side}.at") for side in "ab"]
+    cut.free()
+    counts = written(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    repeated = KeyFilter(counts, "key")
+    is_piece = F.col("start") % PIECE == 0
+    # Pieces that occur nowhere else have been left behind, and count as the line's rarest.
+    unique = F.floor(F.col("size") / PIECE) - F.count(F.when(is_piece, 1)).over(Window.partitionBy("doc_id", "at"))
+    rarest = F.row_number().over(Window.partitionBy("doc_id", "at").orderBy(~is_piece, "n", "start"))
+    rows = (
+        repeated.keep(rows, "key")
+        .join(counts, "key")
+        .join(known.withColumn("known", F.lit(True)), ["doc_id", "at"], "left")
+        .withColumn("chosen", is_piece & (rarest + unique <= F.floor(F.col("size") / EDITABLE_WORDS) + 1))
+        .select("key", "size", "start", "chosen", F.struct("doc_id", "at").alias("place"), F.col("known").isNotNull().alias("known"))
+    )
+    rows = written(rows)
+    repeated.free()
+    one, other = rows.where("chosen").alias("a"), rows.alias("b")
     most = F.floor(F.least("a.size", "b.size") / EDITABLE_WORDS)
     close = (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (F.abs(F.col("a.start") - F.col("b.start")) <= most)
-    pairs = one.join(other, (F.col("a.key") == F.col("b.key")) & (places[0] != places[1]) & close)
-    pairs = written(pairs.select(F.least(*places).alias("earlier"), F.greatest(*places).alias("later")).distinct())
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
-    own = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    lines = written(asked.join(own, F.col("place.doc_id") == F.col("id")).select("place", F.get(F.split("text", "\n"), F.col("place.at").cast("int")).cast("binary").alias("line")))
+    is_open = F.expr("(a.place < b.place AND NOT b.known) OR (b.place < a.place AND NOT a.known)")
+    pairs = one.join(other, (F.col("a.key") == F.col("b.key")) & is_open & close)
+    return written(pairs.select(F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("later")).distinct())
+
+
+def reworded_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``at`` of the later lines of these pairs that are within one edit for every ten words."""
+    lines = lines_at(docs, pairs.select(F.explode(F.array("earlier", "later")).alias("place")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +232,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     full ten words of the shorter line.  A-Z count as a-z, white space does not matter,
     and lines without words never count.
 
-    Lines with several edits are found by reworded_lines.  For all others, every line is sent out whole and without each of its words.  Two lines are within one
-    word of each other exactly if they meet with the same word's place left out of both,
-    or with one of them whole.  Lines that share no half with another can't be, so they
-    aren't sent: a key filter of fixed size, built from all lines, tells which.
+    Lines with several edits are found by lines_to_compare.  For all others, every line is
+    sent out whole and without each of its words.  Two lines are within one word of each
+    other exactly if they meet with the same word's place left out of both, or with one of
+    them whole.  Lines that share no half with another can't be, so they
+    aren't sent: a key filter built from all lines tells which.
     """
     wanted = worth_comparing(docs)
 
@@ -205,7 +258,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     rows = written(scan(docs, "key long, cut long, doc_id long, at long", sent))
     # Most keys occur once and are left behind before rows are shuffled whole.
-    rows = KeyFilter(rows.groupBy("key").count().where("count > 1"), "key").keep(rows, "key")
+    several = KeyFilter(rows.groupBy("key").count().where("count > 1"), "key")
+    rows = several.keep(rows, "key")
     place = F.struct("doc_id", "at")
     of_key = Window.partitionBy("key")
     limits = (
@@ -217,7 +271,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("key", "cut", F.when(F.col("cut") == WHOLE, F.col("any")).otherwise(F.least("earliest", "whole")).alias("limit"))
     )
-    return rows.join(stored(limits), ["key", "cut"]).where(place > F.col("limit")).select("doc_id", "at").unionByName(reworded_lines(docs, wanted)).distinct()
+    found = written(rows.join(stored(limits), ["key", "cut"]).where(place > F.col("limit")).select("doc_id", "at").distinct())
+    several.free()
+    reworded = written(reworded_lines(docs, lines_to_compare(docs, wanted, found)))
+    wanted.free()
+    return found.unionByName(reworded).distinct()
+
+
+@F.pandas_udf(StringType())
+def without_lines(text: pd.Series, taken: pd.Series) -> pd.Series:
+    """Each text without the lines of these numbers."""
+
+    def left(text: str | None, taken: np.ndarray | None) -> str | None:
+        if text is None or taken is None:
+            return text
+        gone = set(taken.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+    return pd.Series([left(*row) for row in zip(text, taken)], dtype=object)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -228,7 +299,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     one document and lose the same places.  All columns are kept.
     """
     taken = repeated_lines(docs).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.col("at").cast("int")).alias("taken"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("taken", i)), "\n")
+    left = without_lines("text", "taken")
     columns = [F.col("text").alias(c) if c.lower() == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
     return (
         docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]).alias("doc"), F.col("doc_id").alias("id"), "text")

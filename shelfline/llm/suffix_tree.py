@@ -149,7 +149,9 @@ def fit(training: DataFrame, settings: Settings = Settings()) -> Tree:
     counts = written(token_counts(training, settings.least))
     words = counts.where(is_word("key"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    runs = written(continuations(training, KeyFilter(counts.where(~is_word("key")), "key"), settings.least))
+    often = KeyFilter(counts.where(~is_word("key")), "key")
+    runs = written(continuations(training, often, settings.least))
+    often.free()
     unigrams = words.withColumn("p", (F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
     pairs, after_one = grow(runs.where(is_word("context")), unigrams, settings)
     _, after_two = grow(runs.where(~is_word("context")), pairs, settings)
@@ -179,7 +181,7 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
     order = np.argsort(keys)
     model = docs.sparkSession.sparkContext.broadcast((keys[order], common["n"].to_numpy(np.int64)[order], common["extra"].to_numpy(np.float64)[order]))
     others = tree.entries.where(~is_common)
-    wanted = KeyFilter(others, "key", bits=28)
+    wanted = KeyFilter(others, "key")
     nothing = np.log10(tree.tokens + tree.distinct + 1)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfline.llm import archives, components, decontamination, jobs, mixing, quality, repeated_lines, secrets, simhash, spot_signatures, suffix_tree, tool_calls
+from shelfline.llm import archives, common, components, decontamination, jobs, mixing, quality, repeated_lines, secrets, simhash, spot_signatures, suffix_tree, tool_calls
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, fingerprint int, node string, score string, position string, taken_lines string"
 
@@ -159,6 +159,30 @@ def test_long_lines_may_differ_in_one_word_of_ten(spark):
     assert {(r.doc_id, r["at"]) for r in repeated_lines.repeated_lines(docs).collect()} == expected
 
 
+def test_lines_that_only_share_a_phrase_do_not_meet(spark):
+    phrase = "all of these begin alike".split()
+    made = [" ".join([*phrase, "too", *(f"w{i}x{k}" for k in range(15))]) for i in range(300)]
+    # Two edits in another half each: only the pieces between them tell.
+    words = made[7].split()
+    made.append(" ".join([*words[:8], "x", *words[9:13], "y", *words[14:]]))
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(made)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, at long")
+    pairs = repeated_lines.lines_to_compare(docs, repeated_lines.worth_comparing(docs), none)
+    assert [(r.earlier.doc_id, r.later.doc_id) for r in pairs.collect()] == [(7, 300)]
+
+
+def test_key_filters_grow_with_their_keys(spark):
+    sizes = []
+    for n in (100, 200_000):
+        keys = spark.range(n).select(F.xxhash64("id").alias("key"))
+        found = common.KeyFilter(keys, "key")
+        others = spark.range(n, 2 * n).select(F.xxhash64("id").alias("key"))
+        assert found.keep(keys, "key").count() == n and found.keep(others, "key").count() < n / 10
+        sizes.append(found.mask)
+        found.free()
+    assert sizes[0] < 8 * 5000 < sizes[1] < 8 * 2_000_000
+
+
 def test_repeated_lines_match_comparison_of_all_lines(docs, spark):
     base = [f"w{i}" for i in range(11)]
     edits = [base[:k] + ["x"] + base[k + 1 :] for k in (0, 5, 10)] + [base[:k] + base[k + 1 :] for k in (0, 10)] + [base[:6] + ["y"] + base[6:], base[:2] + ["p", "q"] + base[4:], ["w0"] * 12, ["w0"] * 13]
