@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfline.llm.common import KeyFilter, Runs, Words, find, stored
 
@@ -174,5 +174,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that contain no part of a benchmark item; rows without a doc_id stay."""
-    return docs.join(contaminated(docs, benchmark, window).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no part of a benchmark item; rows without a doc_id stay.
+
+    Items under five words stand in many ordinary sentences, so a document only goes for
+    them where one is a whole line of it.
+    """
+
+    def plain(text: Column | str) -> Column:
+        words = F.translate(F.lower(text), MARKS.decode(), "")
+        return F.trim(F.regexp_replace(words, r"[ \t-\r]+", " "))
+
+    items = benchmark.withColumn("_plain", plain("text"))
+    is_short = F.regexp_count("_plain", F.lit(" ")) + 1 < SHORTEST_TEMPLATE
+    leaked = contaminated(docs, items.where(~is_short), window).select("doc_id")
+    short = stored(items.where(is_short & (F.col("_plain") != "")).select("_plain").distinct())
+    if not short.isEmpty():
+        lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+        leaked = leaked.unionByName(lines.select("doc_id", plain("line").alias("_plain")).join(short, "_plain", "left_semi").select("doc_id"))
+    return docs.join(leaked.distinct(), "doc_id", "left_anti").select(docs.columns)

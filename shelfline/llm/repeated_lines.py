@@ -19,7 +19,7 @@ PIECE = 5
 WHOLE = -1
 # Told apart from lines' keys by these.
 PREFIX, SUFFIX, FIRST = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA5A3564E27F8862B, 0xC2B2AE3D27D4EB4F))
-DOCS_AT_ONCE = 500
+DOCS_AT_ONCE = 200
 
 
 class Lines:
@@ -54,11 +54,13 @@ class Lines:
         """Keys of (line, document)."""
         return (self.key ^ (ids[self.doc].view(np.uint64) * FIRST)) * PREFIX
 
-    def shortened(self, line: int) -> np.ndarray:
-        """Keys of the line without its first word, without its second, and so on."""
-        a, b = self.start[line], self.end[line]
-        word = np.arange(a, b)
-        return self.run(np.full(b - a, a), word) * self.run.power[b - 1 - word] + self.run(word + 1, np.full(b - a, b)) * (word + 1 < b)
+    def shortened(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of each of the lines without its first word, without its second, and so on; and the words' numbers."""
+        n = self.size[line]
+        cut = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        a, b = np.repeat(self.start[line], n), np.repeat(self.end[line], n)
+        word = a + cut
+        return self.run(a, word) * self.run.power[b - 1 - word] + self.run(word + 1, b) * (word + 1 < b), cut
 
 
 def scan(docs: DataFrame, shape: str, made) -> DataFrame:
@@ -252,9 +254,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         whole[near] = True
         whole = np.flatnonzero(whole)
         line = np.concatenate([whole, np.repeat(near, lines.size[near])])
-        key = np.concatenate([lines.key[whole], *[lines.shortened(i) for i in near]])
-        cut = np.concatenate([np.full(len(whole), WHOLE), *[np.arange(lines.size[i]) for i in near]])
-        return key, cut.astype(np.int64), ids[lines.doc[line]], lines.at[line]
+        shorter, cut = lines.shortened(near)
+        return np.append(lines.key[whole], shorter), np.append(np.full(len(whole), WHOLE), cut), ids[lines.doc[line]], lines.at[line]
 
     rows = written(scan(docs, "key long, cut long, doc_id long, at long", sent))
     # Most keys occur once and are left behind before rows are shuffled whole.

@@ -17,6 +17,9 @@ from shelfline.llm.components import components
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 BYTE_PLACE = np.arange(8, dtype=np.int64) * 256
 
+# Tables of no more ids than this are sent to every task.
+MOST_BROADCAST = 100_000
+
 
 def fingerprint(text: bytes | None, shingle_words: int, seed: int = 42) -> int:
     """64-bit SimHash of a UTF-8 text's word shingles, as a signed integer.
@@ -101,9 +104,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents that stay when each near-duplicate group keeps its smallest doc_id.
 
-    Rows without a doc_id can't be told apart and all stay; rows that share a doc_id
-    stay or go together.
+    Rows that share a doc_id belong to one group and stay or go together, except that of
+    repeated rows, equal in doc_id and text, only one stays.  Rows without a doc_id stay
+    once for each text.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
+    found = stored(near_duplicates(docs, shingle_words, max_bits))
     extra = found.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    again = F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated
+    is_repeated = left["doc_id"].eqNullSafe(again["doc_id"])
+    return left.join(again, is_repeated, "left_anti").unionByName(left.join(again, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -285,6 +285,19 @@ def test_short_items_and_number_series_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 1, 1), (2, 2, 1), (4, 3, 1)}
 
 
+def test_short_items_only_remove_documents_where_they_are_a_line(spark):
+    bench = spark.createDataFrame([(1, "The"), (2, "what is two plus two, then?"), (3, None), (4, " ")], "item_id long, text string")
+    texts = ["the cat", "a cat\n the!\nsat", "so what is two plus two then", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in decontamination.clean(docs, bench).collect()} == {0, 3, 4}
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "x y z"), (None, "p q r s"), (None, "p q r s"), (None, None), (4, "u v w"), (4, "other words altogether")]
+    left = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collections.Counter(map(tuple, left.collect())) == collections.Counter(set(rows) - {(2, "a b c d")})
+
+
 def test_quality_separates_held_out_documents(spark, sf001):
     scored = jobs.rate_quality(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
     good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
