@@ -69,9 +69,12 @@ class KeyFilter:
             start = (row["bucket"] - 1) * step
             packed[start : start + step] = np.frombuffer(row["bits"], np.uint8)
         # A key's place is its lowest bits, so one half laid over the other has the same keys.
-        needed = int(np.bitwise_count(packed).sum()) * BITS_PER_KEY
-        while len(packed) > step and needed <= len(packed) * 4:
-            packed = packed[: len(packed) // 2] | packed[len(packed) // 2 :]
+        needed = sum(int(np.bitwise_count(packed[i : i + step]).sum()) for i in range(0, len(packed), step)) * BITS_PER_KEY
+        size = len(packed)
+        while size > step and needed <= size * 4:
+            size //= 2
+            packed[:size] |= packed[size : 2 * size]
+        packed = packed[:size].copy()
         self.mask = len(packed) * 8 - 1
         self.packed = keys.sparkSession.sparkContext.broadcast(packed)
 

@@ -143,11 +143,11 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 4000) -> Attentio
         .join(F.broadcast(drawn), "doc_id")
         .select(F.col("doc_id").cast("long"), F.col("label").cast("double"), "text")
         .mapInArrow(each, "doc_id long, label double, passages binary")
-        .collect()
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("passages", "ascending")])
     )
-    rows.sort(key=lambda r: (r["doc_id"], bytes(r["passages"])))
-    bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, FEATURES) for r in rows]
-    return train(bags, np.array([r["label"] for r in rows]))
+    bags = [np.frombuffer(passages.as_buffer(), np.float32).reshape(-1, FEATURES) for passages in rows["passages"]]
+    return train(bags, rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: Attention) -> DataFrame:
