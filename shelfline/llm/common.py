@@ -56,7 +56,7 @@ class KeyFilter:
     Call ``free`` once what uses it is written.
     """
 
-    def __init__(self, keys: DataFrame, column: str, bits: int = 28):
+    def __init__(self, keys: DataFrame, column: str, bits: int = 28, bits_per_key: int = BITS_PER_KEY):
         place = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
         rows = (
             keys.where(F.col(column).isNotNull())
@@ -69,7 +69,7 @@ class KeyFilter:
             start = (row["bucket"] - 1) * step
             packed[start : start + step] = np.frombuffer(row["bits"], np.uint8)
         # A key's place is its lowest bits, so one half laid over the other has the same keys.
-        needed = sum(int(np.bitwise_count(packed[i : i + step]).sum()) for i in range(0, len(packed), step)) * BITS_PER_KEY
+        needed = sum(int(np.bitwise_count(packed[i : i + step]).sum()) for i in range(0, len(packed), step)) * bits_per_key
         size = len(packed)
         while size > step and needed <= size * 4:
             size //= 2

@@ -153,7 +153,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     shortest = min(SHORTEST_TEMPLATE, window)
     items = stored(find_windows(benchmark.where("item_id IS NOT NULL"), "item_id", list(range(1, window + 1)), shortest, own_size=window).distinct())
     sizes = [r["size"] for r in items.select("size").distinct().collect()]
-    wanted = KeyFilter(items, "key")
+    # What passes by chance is spelled out word by word, so hardly anything should.
+    wanted = KeyFilter(items, "key", bits_per_key=1 << 13)
     found = find_windows(docs.where("doc_id IS NOT NULL"), "doc_id", sizes, shortest, wanted=wanted)
     own = items.select("key", "template", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     # Windows that stand equally far apart in both texts belong to one copy of the item.
