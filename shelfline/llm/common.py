@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfline.session import shared_dir
@@ -16,6 +18,8 @@ WORD = r"[^ \t-\r]+"
 
 # bitmap_construct_agg packs this many positions into each of its bitmaps.
 BITS_PER_BUCKET = 32768
+# Texts are worked on in portions of about so many bytes, which bounds the memory of a task.
+PORTION_BYTES = 1 << 20
 # A key filter has at least so many bits for each key, until it reaches its largest size.
 BITS_PER_KEY = 32
 
@@ -41,6 +45,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def text_portions(batches: Iterator[pa.RecordBatch], most_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in portions of about so many bytes of their column ``text``, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """The table without its columns of these names, whatever their case."""
     taken = {n.lower() for n in names}
@@ -145,7 +159,13 @@ class Words:
         white = WHITE[self.data]
         turns = np.flatnonzero(np.diff(white, prepend=True))
         self.start, self.end = turns[::2], turns[1::2]
-        key = Runs(BYTE_VALUES[self.data])(self.start, self.end)
+        # Hashing takes many bytes of memory for each of the text, so it goes part by part.
+        parts = np.searchsorted(self.start, np.arange(0, len(self.data), PORTION_BYTES)).tolist()
+        key = np.zeros(len(self.start), np.uint64)
+        for a, b in pairwise([*parts, len(self.start)]):
+            if a < b:
+                first, last = self.start[a], self.end[b - 1]
+                key[a:b] = Runs(BYTE_VALUES[self.data[first:last]])(self.start[a:b] - first, self.end[a:b] - first)
         key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         self.key = key ^ (key >> np.uint64(32))
         self.text_end = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)

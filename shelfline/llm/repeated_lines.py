@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
-from shelfline.llm.common import KeyFilter, Runs, Words, stored, written
+from shelfline.llm.common import KeyFilter, Runs, Words, stored, text_portions, written
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
@@ -19,7 +20,13 @@ PIECE = 5
 WHOLE = -1
 # Told apart from lines' keys by these.
 PREFIX, SUFFIX, FIRST = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA5A3564E27F8862B, 0xC2B2AE3D27D4EB4F))
-DOCS_AT_ONCE = 200
+# A place in a text is the line's number, plus the text's checksum from this bit on.
+LINE_BITS = 32
+
+
+def places_of(text: bytes) -> int:
+    """Where the places of a text start; rows with the same doc_id but other texts have others."""
+    return zlib.crc32(text) >> 1 << LINE_BITS
 
 
 class Lines:
@@ -35,7 +42,8 @@ class Lines:
         self.start = self.end - self.size
         doc = np.searchsorted(words.text_end, line_ends, side="right")
         first = np.searchsorted(doc, np.arange(len(texts)))
-        self.doc, self.at = doc[full], (np.arange(len(doc)) - first[doc])[full]
+        places = np.array([places_of(text) for text in texts], np.int64)
+        self.doc, self.at = doc[full], (np.arange(len(doc)) - first[doc] + places[doc])[full]
         self.run = Runs(words.key)
         self.key = self.run(self.start, self.end)
 
@@ -68,18 +76,16 @@ def scan(docs: DataFrame, shape: str, made) -> DataFrame:
     names = [field.split()[0] for field in shape.split(", ")]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in (batch.slice(i, DOCS_AT_ONCE) for i in range(0, batch.num_rows, DOCS_AT_ONCE)):
-                ids = portion.column("doc_id").to_numpy()
-                columns = made(Lines(portion.column("text").to_pylist()), ids)
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.uint64).view(np.int64)) for c in columns], names)
+        for portion in text_portions(batches):
+            columns = made(Lines(portion.column("text").to_pylist()), portion.column("doc_id").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.uint64).view(np.int64)) for c in columns], names)
 
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     return rows.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(each, shape)
 
 
 def worth_comparing(docs: DataFrame) -> KeyFilter:
-    """Filter for lines in several documents, halves of several lines, and first occurrences."""
+    """Filter for lines that occur several times, halves of several lines, and first occurrences."""
 
     def keys(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         halves, owner = lines.halves()
@@ -89,8 +95,8 @@ def worth_comparing(docs: DataFrame) -> KeyFilter:
             np.concatenate([np.ones(len(lines.key)), np.zeros(halves.size)]),
         )
 
-    met = scan(docs, "key long, of long, is_line long", keys).groupBy("key", "is_line").agg(F.min("of").alias("least"), F.max("of").alias("most"))
-    several = F.when(F.col("least") < F.col("most"), F.col("key"))
+    met = scan(docs, "key long, of long, is_line long", keys).groupBy("key", "is_line").agg(F.min("of").alias("least"), F.max("of").alias("most"), F.count("*").alias("n"))
+    several = F.when(F.when(F.col("is_line") == 1, F.col("n") > 1).otherwise(F.col("least") < F.col("most")), F.col("key"))
     # The same arithmetic as Lines.firsts, done on rows of the aggregate in batches.
     firsts = met.select("key", "is_line", "least", several.alias("several")).mapInArrow(_with_first_keys, "key long")
     return KeyFilter(firsts, "key")
@@ -121,13 +127,13 @@ def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     asked = KeyFilter(places.select("place.doc_id", "place.at").mapInArrow(keys, "key long"), "key")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()):
-                at = np.arange(text.count(b"\n") + 1)
+        for portion in text_portions(batches):
+            for doc_id, text in zip(portion.column("doc_id").to_numpy(), portion.column("text").to_pylist()):
+                at = np.arange(text.count(b"\n") + 1) + places_of(text)
                 at = at[asked.holds(place_keys(np.full(len(at), doc_id), at))]
                 if len(at):
                     lines = text.split(b"\n")
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc_id)), pa.array(at), pa.array([lines[i] for i in at], pa.binary())], ["doc_id", "at", "line"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc_id)), pa.array(at), pa.array([lines[i] for i in at & ((1 << LINE_BITS) - 1)], pa.binary())], ["doc_id", "at", "line"])
 
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     found = written(rows.mapInArrow(each, "doc_id long, at long, line binary").select(F.struct("doc_id", "at").alias("place"), "line"))
@@ -180,22 +186,27 @@ def lines_to_compare(docs: DataFrame, wanted: KeyFilter, known: DataFrame) -> Da
 
     cut = KeyFilter(scan(docs, "key long", pieces), "key")
 
+    def met(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        _, start, key = windows(lines, ids)
+        return (key[(start % PIECE == 0) | cut.holds(key)],)
+
+    # Most pieces occur nowhere else, so places are only sent out for those that do.
+    counts = written(scan(docs, "key long", met).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    cut.free()
+    repeated = KeyFilter(counts, "key")
+
     def sent(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         line, start, key = windows(lines, ids)
-        use = np.flatnonzero((start % PIECE == 0) | cut.holds(key))
+        use = np.flatnonzero(repeated.holds(key))
         line = line[use]
         return key[use], ids[lines.doc[line]], lines.at[line], lines.size[line], start[use]
 
-    rows = written(scan(docs, "key long, doc_id long, at long, size long, start long", sent))
-    cut.free()
-    counts = written(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    repeated = KeyFilter(counts, "key")
     is_piece = F.col("start") % PIECE == 0
     # Pieces that occur nowhere else have been left behind, and count as the line's rarest.
     unique = F.floor(F.col("size") / PIECE) - F.count(F.when(is_piece, 1)).over(Window.partitionBy("doc_id", "at"))
     rarest = F.row_number().over(Window.partitionBy("doc_id", "at").orderBy(~is_piece, "n", "start"))
     rows = (
-        repeated.keep(rows, "key")
+        scan(docs, "key long, doc_id long, at long, size long, start long", sent)
         .join(counts, "key")
         .join(known.withColumn("known", F.lit(True)), ["doc_id", "at"], "left")
         .withColumn("chosen", is_piece & (rarest + unique <= F.floor(F.col("size") / EDITABLE_WORDS) + 1))
@@ -217,8 +228,9 @@ def reworded_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [[(line or b"").lower().split() for line in batch.column(c).to_pylist()] for c in ("a", "b")]
-            near = [edits_within(a, b, min(len(a), len(b)) // EDITABLE_WORDS) for a, b in zip(*both)]
+            # Words are cut out pair by pair, as lists of them take many times a line's size.
+            both = ([(line.as_py() or b"").lower().split() for line in pair] for pair in zip(batch.column("a"), batch.column("b")))
+            near = [edits_within(a, b, min(len(a), len(b)) // EDITABLE_WORDS) for a, b in both]
             yield batch.select(["doc_id", "at"]).filter(pa.array(near, pa.bool_()))
 
     first, second = (lines.select(F.col("place").alias(place), F.col("line").alias(name)) for place, name in (("earlier", "a"), ("later", "b")))
@@ -227,9 +239,10 @@ def reworded_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``at`` (from 0) of every line that an earlier line makes superfluous.
+    """``doc_id``, ``at`` (from 0) and ``text_crc32`` of every line that an earlier line makes superfluous.
 
-    Lines stand in order of doc_id, then place.  A line is superfluous if an earlier one
+    Lines stand in order of doc_id, then place.  Other texts with the same doc_id are told
+    apart, and ordered, by their checksum (half the CRC-32); equal ones count as one text.  A line is superfluous if an earlier one
     has the same words, or the same but for one word changed, added or left out for every
     full ten words of the shorter line.  A-Z count as a-z, white space does not matter,
     and lines without words never count.
@@ -276,7 +289,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     several.free()
     reworded = written(reworded_lines(docs, lines_to_compare(docs, wanted, found)))
     wanted.free()
-    return found.unionByName(reworded).distinct()
+    number, crc32 = F.col("at").bitwiseAND(F.lit((1 << LINE_BITS) - 1)), F.shiftright("at", LINE_BITS)
+    return found.unionByName(reworded).distinct().select("doc_id", number.alias("at"), crc32.alias("text_crc32"))
 
 
 @F.pandas_udf(StringType())
@@ -296,15 +310,17 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without the lines that repeated_lines finds.
 
     A document that keeps no line with words is left out; one that had none to begin with
-    stays as it is, and so do rows without a doc_id.  Rows that share a doc_id count as
-    one document and lose the same places.  All columns are kept.
+    stays as it is, and so do rows without a doc_id.  Rows that share a doc_id only lose
+    lines of their own text; rows repeated as a whole keep the same lines.  All columns
+    are kept.
     """
-    taken = repeated_lines(docs).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.col("at").cast("int")).alias("taken"))
+    taken = repeated_lines(docs).groupBy(F.col("doc_id").alias("id"), "text_crc32").agg(F.collect_list(F.col("at").cast("int")).alias("taken"))
     left = without_lines("text", "taken")
     columns = [F.col("text").alias(c) if c.lower() == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
     return (
         docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]).alias("doc"), F.col("doc_id").alias("id"), "text")
-        .join(taken, "id", "left")
+        .withColumn("text_crc32", F.shiftright(F.crc32("text"), 1))
+        .join(taken, ["id", "text_crc32"], "left")
         .withColumn("text", F.when(F.col("taken").isNull(), F.col("text")).otherwise(left))
         .where(F.col("taken").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
         .select(*columns)
