@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfline.session import shared_dir
 
@@ -20,6 +20,7 @@ WORD = r"[^ \t-\r]+"
 BITS_PER_BUCKET = 32768
 # Texts are worked on in portions of about so many bytes, which bounds the memory of a task.
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 # A key filter has at least so many bits for each key, until it reaches its largest size.
 BITS_PER_KEY = 32
 
@@ -45,6 +46,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in batches of at most BATCH_BYTES.
+
+    Spark's own limit is 10,000 rows, which are hundreds of megabytes where texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def text_portions(batches: Iterator[pa.RecordBatch], most_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in portions of about so many bytes of their column ``text``, or of one longer text."""
     for batch in batches:

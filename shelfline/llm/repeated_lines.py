@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
-from shelfline.llm.common import KeyFilter, Runs, Words, stored, text_portions, written
+from shelfline.llm.common import KeyFilter, Runs, Words, limit_batches, stored, text_portions, written
 
 # Lines of fewer words must be equal to count as repeated.
 EDITABLE_WORDS = 10
@@ -253,6 +253,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     them whole.  Lines that share no half with another can't be, so they
     aren't sent: a key filter built from all lines tells which.
     """
+    limit_batches(docs.sparkSession)
     wanted = worth_comparing(docs)
 
     def sent(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
