@@ -19,8 +19,8 @@ WORD = r"[^ \t-\r]+"
 # bitmap_construct_agg packs this many positions into each of its bitmaps.
 BITS_PER_BUCKET = 32768
 # Texts are worked on in portions of about so many bytes, which bounds the memory of a task.
-PORTION_BYTES = 1 << 20
-BATCH_BYTES = 4 << 20
+PORTION_BYTES = 1 << 19
+BATCH_BYTES = 1 << 20
 # A key filter has at least so many bits for each key, until it reaches its largest size.
 BITS_PER_KEY = 32
 
