@@ -35,7 +35,7 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
     long_words = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, spot(w, i))), lambda found: found.isNotNull())
     found = (
         docs.where("text IS NOT NULL")
-        .select("doc_id", path.alias("path"), F.split("text", r"[ \t-\r]+").alias("words"))
+        .select("doc_id", path.alias("path"), F.split(F.ltrim("text", F.lit(" \t\n\v\f\r")), r"[ \t-\r]+").alias("words"))
         .select("doc_id", "path", F.inline(long_words))
         .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
         .withColumn("near", F.concat_ws(" ", "around", F.expr("substring_index(lower(word), lower(candidate), 1)")))

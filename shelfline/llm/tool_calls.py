@@ -37,7 +37,8 @@ def format_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     calls: ``conv_id``, ``turn``, ``call_id``, ``tool`` and ``arguments`` (JSON text).
     results: ``conv_id``, ``turn``, ``call_id`` and ``content``.  schemas: ``tool``,
     ``parameter``, ``type`` (a JSON type) and ``required``.  An argument that is the text
-    ``$`` and a call_id stands for that call's result, which the call then needs.
+    ``$`` and a call_id stands for that call's result, which the call then needs.  Where the
+    conversation has no such call it is plain text, and so of the wrong type for a number.
 
     Returns ``conv_id``, ``call_id``, ``turn``, ``step`` (0 for calls that need no other,
     NULL in a circle), ``errors`` (sorted, empty if valid) and ``message``: call and result as JSON
@@ -60,13 +61,14 @@ def format_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     texts = F.transform(F.map_values("values"), lambda v: v.try_cast("string"))
     needs = parsed.select(*KEY, F.explode(F.filter(texts, lambda t: t.startswith("$"))).alias("needed")).select(*KEY, F.substr("needed", F.lit(2)).alias("needed")).distinct()
     present = parsed.select("conv_id", F.col("call_id").alias("needed"))
-    order = steps(needs.join(present, ["conv_id", "needed"], "left_semi").select(*KEY, "needed"))
+    linked = needs.join(present, ["conv_id", "needed"], "left_semi").select(*KEY, "needed")
+    order = steps(linked).join(linked.groupBy(*KEY).agg(F.collect_set("needed").alias("linked")), KEY)
 
     allowed = F.create_map(*[x for name, kinds in JSON_TYPES.items() for x in (F.lit(name), F.array(*map(F.lit, kinds)))])
     tools = schemas.groupBy("tool").agg(F.collect_set(F.struct("parameter", F.element_at(allowed, F.col("type")).alias("kinds"), "required")).alias("parameters"))
     given = lambda p: F.map_contains_key("values", p["parameter"])
     kind = lambda p: F.regexp_extract(F.schema_of_variant(F.element_at("values", p["parameter"])), r"^\w+", 0)
-    is_reference = lambda p: F.coalesce(F.element_at("values", p["parameter"]).try_cast("string").startswith("$"), F.lit(False))
+    is_reference = lambda p: F.coalesce(F.array_contains(F.transform("linked", lambda call: F.concat(F.lit("$"), call)), F.element_at("values", p["parameter"]).try_cast("string")), F.lit(False))
     named = lambda label, found: F.transform(found, lambda p: F.concat(F.lit(f"{label}: "), p["parameter"]))
     unknown = F.array_except(F.map_keys("values"), F.transform("parameters", lambda p: p["parameter"]))
     when = lambda condition, label: F.when(condition, F.array(F.lit(label))).otherwise(F.array().cast("array<string>"))

@@ -159,6 +159,12 @@ def test_long_lines_may_differ_in_one_word_of_ten(spark):
     assert {(r.doc_id, r["at"]) for r in repeated_lines.repeated_lines(docs).collect()} == expected
 
 
+def test_texts_with_the_same_id_keep_their_own_lines(spark):
+    rows = [(1, "alpha one"), (2, "alpha one\nbeta two"), (2, "delta four\nalpha one"), (2, "delta four\nalpha one"), (3, "epsilon five\ndelta four")]
+    left = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in left) == [(1, "alpha one"), (2, "beta two"), (2, "delta four"), (2, "delta four"), (3, "epsilon five")]
+
+
 def test_lines_that_only_share_a_phrase_do_not_meet(spark):
     phrase = "all of these begin alike".split()
     made = [" ".join([*phrase, "too", *(f"w{i}x{k}" for k in range(15))]) for i in range(300)]
@@ -360,10 +366,10 @@ def test_similar_signature_sets_are_all_found(spark):
 
 def test_every_candidate_of_a_word_is_found(spark):
     first, second = "a1B2" * 5, "c3D4" * 6
-    docs = spark.createDataFrame([(1, f'set token {{"id":"{first}","key":"{second}"}} now'), (2, "plain words"), (3, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, f'set token {{"id":"{first}","key":"{second}"}} now'), (2, "plain words"), (3, None), (4, f"\n\t{'e5F6' * 7}")], "doc_id long, text string")
     found = secrets.candidates(docs, F.lit("src/a")).orderBy("length").collect()
-    assert [(r.doc_id, r.at, r.candidate) for r in found] == [(1, 2, first), (1, 2, second)]
-    assert all(r.secret_near == 1 and r.assigned == 1 for r in found)
+    assert [(r.doc_id, r.at, r.candidate) for r in found] == [(1, 2, first), (1, 2, second), (4, 0, "e5F6" * 7)]
+    assert all(r.secret_near == 1 and r.assigned == 1 for r in found[:2])
 
 
 def test_arc_versions_convert_and_read_back(spark, tmp_path):
@@ -396,7 +402,7 @@ def test_arc_versions_convert_and_read_back(spark, tmp_path):
 
 
 def test_tool_calls_are_linked_ordered_and_validated(spark):
-    calls = [(1, 1, "a", "f", '{"y": 1.5,  "x":"p"}'), (1, 3, "b", "f", '{"x":"$a"}'), (1, 5, "c", "f", '{"x":"$b","y":"bad","q":null}'), (1, 6, "d", "g", "nope")]
+    calls = [(1, 1, "a", "f", '{"y": 1.5,  "x":"p"}'), (1, 3, "b", "f", '{"x":"$a"}'), (1, 5, "c", "f", '{"x":"$b","y":"bad","q":null}'), (1, 6, "d", "g", "nope"), (1, 7, "e", "f", '{"x":"$5","y":"$5"}')]
     calls += [(2, 1, "a", "f", '{"x":"$b"}'), (2, 2, "b", "f", '{"x":"$a"}'), (2, 1, "a", "f", '{"x":"$b"}'), (None, 1, "a", "f", None), (3, None, "z", None, None)]
     calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string")
     results = spark.createDataFrame([(1, 2, "a", "ok"), (1, 4, "b", None), (9, 1, "a", "stray")], "conv_id long, turn long, call_id string, content string")
@@ -407,6 +413,7 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
         (1, "b"): (1, []),
         (1, "c"): (2, ["no result", "unknown: q", "wrong type: y"]),
         (1, "d"): (0, ["arguments are not a JSON object", "no result", "unknown tool"]),
+        (1, "e"): (0, ["no result", "wrong type: y"]),
         (2, "a"): (None, ["circular", "no result"]),
         (2, "b"): (None, ["circular", "no result"]),
         (3, "z"): (0, ["arguments are not a JSON object", "no result", "unknown tool"]),
