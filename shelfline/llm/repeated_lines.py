@@ -62,10 +62,20 @@ class Lines:
         """Keys of (line, document)."""
         return (self.key ^ (ids[self.doc].view(np.uint64) * FIRST)) * PREFIX
 
-    def shortened(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of each of the lines without its first word, without its second, and so on; and the words' numbers."""
+    def cuts(self, line: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word, and the one after the last, in which each line can differ from those it shares halves with.
+
+        ``shared`` says for each line which of its three halves are shared.  Where only
+        starts are, the other word stands in the second half, and the other way round.
+        """
         n = self.size[line]
-        cut = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        start, end = shared[:, 0] | (shared[:, 2] & (n % 2 == 0)), shared[:, 1] | (shared[:, 2] & (n % 2 == 1))
+        return np.where(end, 0, n // 2 - 1), np.where(start, n, n // 2 + 1)
+
+    def shortened(self, line: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of each of the lines without one of its words from ``first`` to before ``last``; and the words' numbers."""
+        n = last - first
+        cut = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
         a, b = np.repeat(self.start[line], n), np.repeat(self.end[line], n)
         word = a + cut
         return self.run(a, word) * self.run.power[b - 1 - word] + self.run(word + 1, b) * (word + 1 < b), cut
@@ -167,8 +177,8 @@ def lines_to_compare(docs: DataFrame, wanted: KeyFilter, known: DataFrame) -> Da
     Of two such lines, one piece of the one stands unchanged in the other, moved by no
     more words than there are edits.  Any choice of one piece more than there can be edits
     will do, so a line's rarest ones are taken: lines that only share a common phrase
-    don't meet.  ``known`` has the places of lines that are superfluous anyway; they only
-    meet later ones.
+    don't meet.  The later line's pieces are looked for in earlier lines.  ``known`` has the
+    places of lines that are superfluous anyway; they only meet later ones.
     """
 
     def windows(lines: Lines, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -214,17 +224,20 @@ def lines_to_compare(docs: DataFrame, wanted: KeyFilter, known: DataFrame) -> Da
     )
     rows = written(rows)
     repeated.free()
-    one, other = rows.where("chosen").alias("a"), rows.alias("b")
+    one, other = rows.where("chosen AND NOT known").alias("a"), rows.alias("b")
     most = F.floor(F.least("a.size", "b.size") / EDITABLE_WORDS)
     close = (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (F.abs(F.col("a.start") - F.col("b.start")) <= most)
-    is_open = F.expr("(a.place < b.place AND NOT b.known) OR (b.place < a.place AND NOT a.known)")
-    pairs = one.join(other, (F.col("a.key") == F.col("b.key")) & is_open & close)
-    return written(pairs.select(F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("later")).distinct())
+    pairs = one.join(other, (F.col("a.key") == F.col("b.key")) & (F.col("b.place") < F.col("a.place")) & close)
+    return written(pairs.select(F.col("b.place").alias("earlier"), F.col("a.place").alias("later")).distinct())
 
 
 def reworded_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``at`` of the later lines of these pairs that are within one edit for every ten words."""
-    lines = lines_at(docs, pairs.select(F.explode(F.array("earlier", "later")).alias("place")))
+    """``doc_id`` and ``at`` of the later lines of these pairs that are within one edit for every ten words.
+
+    Each later line is compared with the earliest one first.  Of many versions of a line
+    most end there, and only the others are compared with all that they meet.
+    """
+    lines = lines_at(docs, pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,8 +247,13 @@ def reworded_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(["doc_id", "at"]).filter(pa.array(near, pa.bool_()))
 
     first, second = (lines.select(F.col("place").alias(place), F.col("line").alias(name)) for place, name in (("earlier", "a"), ("later", "b")))
-    both = pairs.join(first, "earlier").join(second, "later").select("later.doc_id", "later.at", "a", "b")
-    return both.mapInArrow(compare, "doc_id long, at long")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(first, "earlier").join(second, "later").select("later.doc_id", "later.at", "a", "b")
+        return both.mapInArrow(compare, "doc_id long, at long")
+
+    found = written(near(pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))))
+    return found.unionByName(near(pairs.join(found.select(F.struct("doc_id", "at").alias("later")), "later", "left_anti")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -248,7 +266,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     and lines without words never count.
 
     Lines with several edits are found by lines_to_compare.  For all others, every line is
-    sent out whole and without each of its words.  Two lines are within one word of each
+    sent out whole and without each of the words that may differ.  Two lines are within one word of each
     other exactly if they meet with the same word's place left out of both, or with one of
     them whole.  Lines that share no half with another can't be, so they
     aren't sent: a key filter built from all lines tells which.
@@ -264,11 +282,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         whole = wanted.holds(lines.key) | again
         whole[order[:-1][same]] = True
         halves, owner = lines.halves()
-        near = owner[wanted.holds(halves).any(axis=1) & ~again[owner] & wanted.holds(lines.firsts(ids)[owner])]
+        shared = wanted.holds(halves)
+        use = shared.any(axis=1) & ~again[owner] & wanted.holds(lines.firsts(ids)[owner])
+        near = owner[use]
         whole[near] = True
         whole = np.flatnonzero(whole)
-        line = np.concatenate([whole, np.repeat(near, lines.size[near])])
-        shorter, cut = lines.shortened(near)
+        first, last = lines.cuts(near, shared[use])
+        line = np.concatenate([whole, np.repeat(near, last - first)])
+        shorter, cut = lines.shortened(near, first, last)
         return np.append(lines.key[whole], shorter), np.append(np.full(len(whole), WHOLE), cut), ids[lines.doc[line]], lines.at[line]
 
     rows = written(scan(docs, "key long, cut long, doc_id long, at long", sent))

@@ -159,6 +159,16 @@ def test_long_lines_may_differ_in_one_word_of_ten(spark):
     assert {(r.doc_id, r["at"]) for r in repeated_lines.repeated_lines(docs).collect()} == expected
 
 
+def test_lines_go_without_only_those_words_that_may_differ():
+    lines = repeated_lines.Lines([b"\n".join(b" ".join(b"w%d" % i for i in range(n)) for n in (10, 11, 11))])
+    # Shared: the start, the end, and (third half of a line with 11 words) the end as well as the start.
+    shared = np.array([[True, False, False], [False, True, False], [True, False, True]])
+    first, last = lines.cuts(np.arange(3), shared)
+    assert [list(x) for x in zip(first, last)] == [[4, 10], [0, 6], [0, 11]]
+    keys, cut = lines.shortened(np.arange(3), first, last)
+    assert len(keys) == 6 + 6 + 11 and list(cut[:7]) == [4, 5, 6, 7, 8, 9, 0]
+
+
 def test_texts_with_the_same_id_keep_their_own_lines(spark):
     rows = [(1, "alpha one"), (2, "alpha one\nbeta two"), (2, "delta four\nalpha one"), (2, "delta four\nalpha one"), (3, "epsilon five\ndelta four")]
     left = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
