@@ -24,6 +24,8 @@ from shelfline.sources import storage
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_stores", "dim_date")
 FACT_LAYOUTS = {"fct_sales": P.FACT_SALES, "fct_inventory": P.FACT_INVENTORY, "fct_web_events": P.FACT_WEB}
+# What a fact is written from, if not from itself.
+PACKED = {"fct_sales": "packed_sales"}
 
 
 def _write_warehouse(w: Layers, run_id: str) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
@@ -36,7 +38,7 @@ def _write_warehouse(w: Layers, run_id: str) -> tuple[list[tuple[str, str, int]]
     entries = P.write_layer(w, "warehouse", run_id, {name: (getattr(w, name), P.PLAIN) for name in DIMENSIONS})
     for name, (_, path, _) in zip(DIMENSIONS, entries):
         setattr(w, name, P.read_version(w.spark, path, getattr(w, name).schema))
-    facts = P.write_layer(w, "warehouse", run_id, {name: (getattr(w, name), layout) for name, layout in FACT_LAYOUTS.items()})
+    facts = P.write_layer(w, "warehouse", run_id, {name: (getattr(w, PACKED.get(name, name)), layout) for name, layout in FACT_LAYOUTS.items()})
     written = {name: P.read_version(w.spark, path, getattr(w, name).schema) for name, (_, path, _) in zip(FACT_LAYOUTS, facts)}
     return entries + facts, written
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import RunConfig
+from shelfline.operators.facts import unpack_sales
 from shelfline.plans.layers import Layers
 from shelfline.sources import storage
 
@@ -32,18 +34,20 @@ class Layout:
     sort_within   clustering columns sorted within each date
     cluster_by    range-clustering columns for an unpartitioned table
     order_by      a total presentation order as (column, descending) pairs (small marts only)
+    unpack        makes the table's rows after the shuffle by date (see ``storage.write_version``)
     """
 
     partition_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     order_by: tuple[tuple[str, bool], ...] = ()
+    unpack: Callable[[DataFrame], DataFrame] | None = None
 
     def order_columns(self) -> list[Column]:
         return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in self.order_by]
 
 
-FACT_SALES = Layout(partition_by=("transaction_date",), sort_within=("store_id", "customer_id"))
+FACT_SALES = Layout(partition_by=("transaction_date",), sort_within=("store_id", "customer_id"), unpack=unpack_sales)
 FACT_WEB = Layout(partition_by=("event_date",), sort_within=("session_id", "event_type"))
 FACT_INVENTORY = Layout(cluster_by=("store_id", "stock_status", "product_id"))
 DAILY_SALES = Layout(order_by=(("transaction_date", True), ("store_id", False)))
@@ -57,7 +61,8 @@ def write_table(
 
     Nothing becomes visible to ``read_committed`` until ``storage.commit``.
     """
-    stamped = df.withColumn(STAMP, F.lit(cfg.run_ts)) if cfg else df
+    stamp = lambda rows: rows.withColumn(STAMP, F.lit(cfg.run_ts)) if cfg else rows
+    stamped = df if layout.unpack else stamp(df)
     if layout.order_by:
         stamped = stamped.orderBy(*layout.order_columns())
     return storage.write_version(
@@ -68,6 +73,7 @@ def write_table(
         partition_by=list(layout.partition_by) or None,
         sort_within=list(layout.sort_within) or None,
         cluster_by=list(layout.cluster_by) or None,
+        unpack=(lambda rows: stamp(layout.unpack(rows))) if layout.unpack else None,
     )
 
 
@@ -116,7 +122,7 @@ def publish(
     run_id = storage.new_run_id()
     path, count = write_table(df, root, name, run_id, cfg, layout)
     storage.commit(spark, root, [(name, path, count)], run_id)
-    return read_version(spark, path, df.schema, layout)
+    return read_version(spark, path, (layout.unpack(df) if layout.unpack else df).schema, layout)
 
 
 def manifest(spark: SparkSession, entries: list[tuple[str, str, int]], name_col: str = "table_name") -> DataFrame:

@@ -81,7 +81,7 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact, written partitioned by transaction_date and clustered by store and customer."""
     w = _layers(spark, root)
-    return P.publish(spark, w.fct_sales, w.output_root, "warehouse/fct_sales", w.cfg, P.FACT_SALES)
+    return P.publish(spark, w.packed_sales, w.output_root, "warehouse/fct_sales", w.cfg, P.FACT_SALES)
 
 
 def fct_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -117,6 +118,7 @@ def write_version(
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
     cluster_by: list[str] | None = None,
+    unpack: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[str, int]:
     """Write one complete version of a table and return (path, row_count).
 
@@ -128,6 +130,9 @@ def write_version(
                   files hold disjoint, sorted key ranges (min/max statistics then
                   let readers skip files).  The number of ranges is the session's
                   shuffle partition count, the knob a deployment sizes to its data.
+    unpack        makes the table's rows of those of ``df`` once these are shuffled, so that
+                  columns which follow from others don't travel.
+    Files are compressed with zstd, which unlike Spark's default halves hex keys.
     Task outputs are committed in place (committer algorithm 2): visibility is
     governed by the commit log, not by the write job's final rename.  The row
     count is observed while writing (no second pass over the data).
@@ -135,15 +140,17 @@ def write_version(
     path = version_path(root, table_name, run_id)
     spark = df.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer_df = df
+    # Rows are counted before they are sorted: the writer would sort them by date once more otherwise.
+    observation = Observation(f"rows_{table_name}_{run_id}")
+    count = lambda rows: rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        writer_df = writer_df.hint("rebalance", *partition_by).sortWithinPartitions(*(partition_by + (sort_within or [])))
+        writer_df = count(df.hint("rebalance", *partition_by)).sortWithinPartitions(*(partition_by + (sort_within or [])))
+        writer_df = unpack(writer_df) if unpack else writer_df
     elif cluster_by:
-        writer_df = writer_df.repartitionByRange(tasks, *[F.col(c) for c in cluster_by])
-        writer_df = writer_df.sortWithinPartitions(*cluster_by)
-    observation = Observation(f"rows_{table_name}_{run_id}")
-    writer_df = writer_df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = writer_df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer_df = count(df.repartitionByRange(tasks, *[F.col(c) for c in cluster_by]).sortWithinPartitions(*cluster_by))
+    else:
+        writer_df = count(df)
+    writer = writer_df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

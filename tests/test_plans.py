@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfline.operators.facts import unpack_sales
 from shelfline.plans import queries
 from shelfline.plans.layers import Layers
 
@@ -38,3 +39,15 @@ def test_trailing_sales_prunes_written_fact_partitions(spark, tiny):
     fact = queries.fct_sales(spark, tiny)
     text = plan(M.trailing_sales(fact))
     assert "PartitionFilters: [isnotnull(transaction_date" in text and "2024-12-02" in text
+
+
+def test_sales_fact_is_shuffled_without_what_other_columns_tell(spark, tiny):
+    packed = Layers(spark, tiny).packed_sales
+    assert {"sales_key", "day_type", "time_of_day", "net_revenue", "discount_rate"}.isdisjoint(packed.columns)
+    assert packed.schema["customer_key"].dataType.typeName() == "binary"
+    by_date = unpack_sales(packed.hint("rebalance", "transaction_date").sortWithinPartitions("transaction_date"))
+    fact = Layers(spark, tiny).fct_sales
+    assert by_date.schema.names == fact.schema.names
+    assert by_date.exceptAll(fact).isEmpty() and fact.exceptAll(by_date).isEmpty()
+    text = plan(by_date)
+    assert text.index("day_type") < text.index("Exchange") and "day_type" not in text[text.index("Exchange") :]
