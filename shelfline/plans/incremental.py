@@ -114,8 +114,8 @@ def _apply(
         w.dim_customers.select("customer_id", "customer_key", "is_current").checkpoint(),
         w.dim_products.select("product_id", "product_key", "is_current").checkpoint(),
     )
-    def fact_of(rows: DataFrame) -> DataFrame:
-        return FT.fact_sales(S.enrich_sales(rows), *dims)
+    def keyed(rows: DataFrame) -> DataFrame:
+        return FT.sales_with_keys(S.valid_sales(rows), *dims)
 
     touched: dict[str, list[str]] = {}
     pairs = S.enrich_sales(_group_rows(raw, pending)).select(F.to_date("created_at").alias("b"), "transaction_date").distinct()
@@ -127,17 +127,18 @@ def _apply(
         run_id = storage.new_run_id()
         entries: list[tuple[str, str, int | None]] = []
         if dates:
-            new_rows = fact_of(_group_rows(raw, group)).withColumn("load_batch", _batch_key_column())
+            new_rows = keyed(_group_rows(raw, group)).withColumn("load_batch", _batch_key_column())
             old_paths = [current[d] for d in dates if d in current]
             content = new_rows
             if old_paths:
                 old = spark.read.schema(schema).parquet(*old_paths).where(~F.col("load_batch").isin(group))
-                content = old.unionByName(new_rows)
+                content = old.select(new_rows.columns).unionByName(new_rows)
             out = f"{root}/fct_sales/batch={group[0]}-{run_id}"
             (
-                content.withColumn("partition_date", F.col("transaction_date"))
-                .hint("rebalance", "partition_date")
+                FT.unpack_sales(FT.pack_sales(content).hint("rebalance", "transaction_date"))
+                .withColumn("partition_date", F.col("transaction_date"))
                 .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+                .option("compression", "zstd")
                 .partitionBy("partition_date")
                 .parquet(out)
             )
