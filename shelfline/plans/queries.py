@@ -93,7 +93,7 @@ def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
 def fct_web_events(spark: SparkSession, root: str) -> DataFrame:
     """The web events fact, written partitioned by event_date and clustered by session and type."""
     w = _layers(spark, root)
-    return P.publish(spark, w.fct_web_events, w.output_root, "warehouse/fct_web_events", w.cfg, P.FACT_WEB)
+    return P.publish(spark, w.packed_web_events, w.output_root, "warehouse/fct_web_events", w.cfg, P.FACT_WEB)
 
 
 # --- marts -----------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfline.operators.facts import unpack_sales
+from shelfline.operators.facts import unpack_sales, unpack_web_events
 from shelfline.plans import queries
 from shelfline.plans.layers import Layers
 
@@ -51,3 +51,14 @@ def test_sales_fact_is_shuffled_without_what_other_columns_tell(spark, tiny):
     assert by_date.exceptAll(fact).isEmpty() and fact.exceptAll(by_date).isEmpty()
     text = plan(by_date)
     assert text.index("day_type") < text.index("Exchange") and "day_type" not in text[text.index("Exchange") :]
+
+
+def test_web_fact_is_shuffled_without_what_other_columns_tell(spark, tiny):
+    by_date = unpack_web_events(Layers(spark, tiny).packed_web_events.hint("rebalance", "event_date").sortWithinPartitions("event_date"))
+    fact = Layers(spark, tiny).fct_web_events
+    assert by_date.schema.names == fact.schema.names
+    assert by_date.exceptAll(fact).isEmpty() and fact.exceptAll(by_date).isEmpty()
+    text = plan(by_date)
+    shuffled = text[text.index("Exchange") :]
+    for name in ("event_key", "day_type", "page_category", "user_type", "event_category"):
+        assert name in text and name not in shuffled, name
