@@ -8,6 +8,8 @@ result typed double is cast only after rounding.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,21 @@ def _count_when(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def with_distinct_counts(rows: DataFrame, by: list[str], distinct: dict[str, str], *measures: Column) -> DataFrame:
+    """Measures of each group, and under each name in ``distinct`` how many values its column has.
+
+    NULLs form a group but aren't counted as values.  Each column's values are told apart
+    on their own: counted in one aggregation with the measures, every row would be taken
+    several times, and each distinct value would carry room for all measures through
+    memory and the shuffle.
+    """
+    counts = [rows.select(*by, column).distinct().groupBy(*by).agg(F.count(column).alias(name)) for name, column in distinct.items()]
+    parts = [rows.groupBy(*by).agg(*measures), *counts]
+    # Each part has one row per group and columns of its own, which the others leave NULL.
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy(*by).agg(*[F.max(c).alias(c) for c in every.columns if c not in by])
+
+
 # --- daily store sales -------------------------------------------------------------
 
 def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
@@ -51,9 +68,10 @@ def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
     pm = F.col("payment_method")
     discount = F.col("discount_amount")
     discount_percent = F.when(discount > 0, R.ratio(discount * 100, F.col("total_amount"))).otherwise(0).cast("decimal(28,14)")
-    grouped = fct_sales.groupBy("transaction_date", "store_id").agg(
-        F.countDistinct("transaction_id").alias("total_transactions"),
-        F.countDistinct("customer_key").alias("unique_customers"),
+    grouped = with_distinct_counts(
+        fct_sales,
+        ["transaction_date", "store_id"],
+        {"total_transactions": "transaction_id", "unique_customers": "customer_key"},
         F.sum("quantity").alias("total_items_sold"),
         _sum_money("total_amount").alias("gross_revenue"),
         _sum_money("discount_amount").alias("total_discounts"),
@@ -99,11 +117,13 @@ def daily_sales_summary(fct_sales: DataFrame) -> DataFrame:
 
 def daily_sales_totals(fct_sales: DataFrame) -> DataFrame:
     """Chain-wide distinct transactions, revenue and distinct customers per day."""
-    return fct_sales.groupBy("transaction_date").agg(
-        F.countDistinct("transaction_id").alias("total_transactions"),
+    totals = with_distinct_counts(
+        fct_sales,
+        ["transaction_date"],
+        {"total_transactions": "transaction_id", "customers": "customer_key"},
         _sum_money("net_revenue").alias("revenue"),
-        F.countDistinct("customer_key").alias("customers"),
     )
+    return totals.select("transaction_date", "total_transactions", "revenue", "customers")
 
 
 # --- customers -----------------------------------------------------------------------

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.operators import analysis as A
 from shelfline.operators import marts as M
@@ -100,3 +101,9 @@ def test_campaigns_count_each_visitor_once_per_period(spark, sales):
         ("reversed", 0, 0, 0, D("0.00"), 0),
         ("open", 0, 0, 0, D("0.00"), 0),
     }
+
+
+def test_distinct_counts_leave_out_nulls_but_keep_their_group(sales):
+    counts = {"transactions": "transaction_id", "customers": "customer_key", "products": "product_key"}
+    got = M.with_distinct_counts(sales, ["store_id"], counts, F.sum("quantity").alias("units"))
+    assert rows(got, "store_id", "transactions", "customers", "products", "units") == {("S1", 3, 1, 2, 10), (None, 1, 1, 0, 1)}

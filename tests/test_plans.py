@@ -33,6 +33,14 @@ def test_sales_filters_and_columns_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<transaction_id:string,quantity:bigint,total_amount:decimal(18,2),discount_amount" in text
 
 
+def test_daily_sales_take_each_row_once_for_each_distinct_count(spark, tiny):
+    from shelfline.operators import marts as M
+
+    sales = Layers(spark, tiny).fct_sales
+    for mart in (M.daily_sales_summary, M.daily_sales_totals):
+        assert "Expand" not in plan(mart(sales)), mart.__name__
+
+
 def test_trailing_sales_prunes_written_fact_partitions(spark, tiny):
     from shelfline.operators import marts as M
 
