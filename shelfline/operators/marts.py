@@ -134,21 +134,18 @@ def customer_purchase_profile(dim_customers: DataFrame, fct_sales: DataFrame, cf
     Sales are aggregated per customer_key before the join, so the join sees one
     row per buying customer instead of one per sale.
     """
-    per_customer = (
-        fct_sales.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.countDistinct("transaction_id").alias("total_transactions"),
-            F.countDistinct("transaction_date").alias("days_active"),
-            _sum_money("net_revenue").alias("lifetime_value"),
-            _mean_exact("net_revenue").cast("double").alias("avg_transaction_value"),
-            F.sum("quantity").alias("total_items_purchased"),
-            F.max("transaction_date").alias("last_purchase_date"),
-            _count_when(F.col("had_discount")).alias("discounted_purchases"),
-            F.avg("discount_rate").alias("avg_discount_rate"),
-            _count_when(F.col("day_type") == "Weekend").alias("weekend_purchases"),
-            _count_when(F.col("time_of_day") == "Evening").alias("evening_purchases"),
-        )
+    per_customer = with_distinct_counts(
+        fct_sales.where(F.col("customer_key").isNotNull()),
+        ["customer_key"],
+        {"total_transactions": "transaction_id", "days_active": "transaction_date"},
+        _sum_money("net_revenue").alias("lifetime_value"),
+        _mean_exact("net_revenue").cast("double").alias("avg_transaction_value"),
+        F.sum("quantity").alias("total_items_purchased"),
+        F.max("transaction_date").alias("last_purchase_date"),
+        _count_when(F.col("had_discount")).alias("discounted_purchases"),
+        F.avg("discount_rate").alias("avg_discount_rate"),
+        _count_when(F.col("day_type") == "Weekend").alias("weekend_purchases"),
+        _count_when(F.col("time_of_day") == "Evening").alias("evening_purchases"),
     )
     current = dim_customers.where(F.col("is_current")).select(
         "customer_id", "customer_key", "customer_segment", "loyalty_tier", "customer_tenure", "days_since_registration"

@@ -41,6 +41,10 @@ def test_daily_sales_take_each_row_once_for_each_distinct_count(spark, tiny):
         assert "Expand" not in plan(mart(sales)), mart.__name__
 
 
+def test_customer_profiles_take_each_sale_once_for_each_distinct_count(spark, tiny):
+    assert "Expand" not in plan(queries.customer_purchase_profile(spark, tiny))
+
+
 def test_trailing_sales_prunes_written_fact_partitions(spark, tiny):
     from shelfline.operators import marts as M
 
