@@ -5,6 +5,7 @@ import pytest
 from shelfline.operators.facts import unpack_sales, unpack_web_events
 from shelfline.plans import queries
 from shelfline.plans.layers import Layers
+from shelfline.sources import storage
 
 LAZY_JOBS = [
     "daily_sales_totals", "customer_purchase_profile", "inventory_health", "campaign_attribution",
@@ -74,3 +75,12 @@ def test_web_fact_is_shuffled_without_what_other_columns_tell(spark, tiny):
     shuffled = text[text.index("Exchange") :]
     for name in ("event_key", "day_type", "page_category", "user_type", "event_category"):
         assert name in text and name not in shuffled, name
+
+
+def test_file_paths_are_taken_apart_once_and_not_for_each_row(spark, tmp_path):
+    root, run_id = str(tmp_path), storage.new_run_id()
+    entries = [(name, *storage.write_version(spark.range(rows), root, name, run_id)) for name, rows in (("marts/a", 5), ("marts/b", 7), ("checks/a", 0))]
+    storage.commit(spark, root, entries, run_id)
+    counts = storage.count_rows(spark, root, run_id)
+    assert sorted(map(tuple, counts.collect())) == [("marts", "a", 5), ("marts", "b", 7)]
+    assert "regexp_extract" not in plan(counts)
